@@ -35,6 +35,17 @@ def add_time_slice(df: DataFrame, time_col: str, slice_seconds: float, is_timest
     return df.withColumn(SLICE, idx.cast("long"))
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Stop the optimizer from inlining the columns computed so far into later expressions.
+
+    Derived columns (lags, running values) are CASE expressions; without a
+    barrier every later reference would repeat them, and the generated code
+    of a long chain outgrows the JVM method limit.  A one-element generator
+    keeps them as computed attributes at the cost of nothing but a pass.
+    """
+    return df.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_keep"))))).drop("_keep")
+
+
 def _local_window(keys: list[str], order: list[Column | str]) -> Window:
     return Window.partitionBy(*keys, SLICE).orderBy(*order)
 
@@ -52,25 +63,30 @@ def number_rows(
     keys: list[str],
     order: list[Column | str],
     lag_cols: list[str] | None = None,
-    max_lag: int = 0,
+    lags: tuple[int, ...] = (),
     row_col: str = "row_no",
 ) -> DataFrame:
     """Add the 1-based position ``row_col`` of each row within its key, in order.
 
-    With ``lag_cols`` and ``max_lag = L`` it also adds ``{c}_lag{k}`` for
-    k = 1..L: the value of ``c`` k rows earlier within the key (null when
+    With ``lag_cols`` and ``lags`` it also adds ``{c}_lag{k}`` for each k in
+    ``lags``: the value of ``c`` k rows earlier within the key (null when
     there is no such row).  ``df`` must carry the slice column.
+
+    Within a slice the lag comes from a window ``lag``; the first rows of a
+    slice take it from the carried tail: the last ``max(lags)`` rows of the
+    key before the slice, gathered from at most that many earlier slices.
     """
     lag_cols = list(lag_cols or [])
+    lags = tuple(sorted(set(lags))) if lag_cols else ()
+    max_lag = max(lags) if lags else 0
     w = _local_window(keys, order)
     whole = Window.partitionBy(*keys, SLICE)
     local = df.withColumn("_n", F.row_number().over(w)).withColumn("_cnt", F.count(F.lit(1)).over(whole))
-    if lag_cols and max_lag:
-        packed = F.struct(*[F.col(c) for c in lag_cols])
-        for k in range(1, max_lag + 1):
-            local = local.withColumn(f"_lag{k}", F.lag(packed, k).over(w))
+    for k in lags:
+        for c in lag_cols:
+            local = local.withColumn(f"_l{k}_{c}", F.lag(c, k).over(w))
     aggs = [F.max("_cnt").alias("_scnt")]
-    if lag_cols and max_lag:
+    if lags:
         tail_item = F.struct(F.col(SLICE).alias("_s"), F.col("_n").alias("_i"), *[F.col(c) for c in lag_cols])
         aggs.append(
             F.collect_list(F.when(F.col("_cnt") - F.col("_n") < max_lag, tail_item)).alias("_stail")
@@ -82,29 +98,30 @@ def number_rows(
         SLICE,
         F.coalesce(F.sum("_scnt").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     ]
-    if lag_cols and max_lag:
-        prev = F.flatten(F.collect_list("_stail").over(ws.rowsBetween(-max_lag, -1)))
-        prev = F.array_sort(prev)
-        size = F.size(prev)
+    if lags:
+        prev = F.array_sort(F.flatten(F.collect_list("_stail").over(ws.rowsBetween(-max_lag, -1))))
         carry_cols.append(
-            F.slice(prev, F.greatest(size - F.lit(max_lag) + 1, F.lit(1)), max_lag).alias("_prev")
+            F.slice(prev, F.greatest(F.size(prev) - F.lit(max_lag) + 1, F.lit(1)), max_lag).alias("_prev")
         )
     carry = summary.select(*carry_cols)
     joined = local.join(carry, on=[*keys, SLICE], how="left")
     out = joined.withColumn(row_col, (F.col("_before") + F.col("_n")).cast("long"))
     drop = ["_n", "_cnt", "_before"]
-    if lag_cols and max_lag:
+    if lags:
         size = F.coalesce(F.size("_prev"), F.lit(0))
-        for k in range(1, max_lag + 1):
-            idx = size - (F.lit(k) - F.col("_n"))
-            from_carry = F.when(idx >= 1, F.element_at("_prev", idx.cast("int")))
-            value = F.when(F.col("_n") > k, F.col(f"_lag{k}")).otherwise(from_carry)
-            out = out.withColumn(f"_v{k}", value)
+        for k in lags:
+            # Position in the carried tail of the row k rows back, when it lies before the slice.
+            out = out.withColumn(f"_i{k}", (size - (F.lit(k) - F.col("_n"))).cast("int"))
+            drop.append(f"_i{k}")
+        out = materialize_columns(out)
+        for k in lags:
+            idx = F.col(f"_i{k}")
             for c in lag_cols:
-                out = out.withColumn(f"{c}_lag{k}", F.col(f"_v{k}")[c])
-            drop += [f"_lag{k}", f"_v{k}"]
+                carried = F.when((F.col("_n") <= k) & (idx >= 1), F.element_at("_prev", idx)[c])
+                out = out.withColumn(f"{c}_lag{k}", F.coalesce(F.col(f"_l{k}_{c}"), carried))
+                drop.append(f"_l{k}_{c}")
         drop.append("_prev")
-    return out.drop(*drop)
+    return materialize_columns(out.drop(*drop))
 
 
 def running(
@@ -149,4 +166,4 @@ def running(
             value = F.least(loc, car)
         out = out.withColumn(name, value)
         drop += [f"_src_{name}", f"_loc_{name}", f"_car_{name}"]
-    return out.drop(*drop)
+    return materialize_columns(out.drop(*drop))

@@ -201,3 +201,26 @@ def quarantine_malformed(feed: DataFrame) -> DataFrame:
         F.col("msg_value").cast("string").alias("raw_value"),
     )
     return distinct_messages(bad).drop("topic")
+
+
+def feed_readings(
+    feed: DataFrame,
+    measures: list[str],
+    metadata: list[str] | None = None,
+    require: list[str] | None = None,
+    numeric: list[str] | None = None,
+) -> DataFrame:
+    """Distinct readable messages narrowed to what a job needs.
+
+    ``require`` columns must be non-null; ``numeric`` columns must also be
+    non-NaN.  Output: message identity, broker_ts and the decoded columns.
+    """
+    meta = metadata if metadata is not None else ["timestamp", "reactor_id"]
+    parsed = parse_feed(feed, measures=measures, metadata=meta).filter("is_object")
+    cond = F.lit(True)
+    for c in require or []:
+        cond = cond & F.col(c).isNotNull()
+    for c in numeric or []:
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    cols = [c for c in parsed.columns if c != "is_object"]
+    return distinct_messages(parsed.filter(cond).select(*cols))
