@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from fluxline.operators.ordered import SLICE
-from fluxline.session import checkpoint_root
+from fluxline.session import checkpoint_root, ship_library
 
 
 def _slice_runner(order: list[str], ts_col: str, interval_col: str):
@@ -65,6 +65,7 @@ def throttle(
     """
     spark = candidates.sparkSession
     checkpoint_root(spark)
+    ship_library()
     group = [*keys, SLICE]
     base = candidates.checkpoint()
     out_schema = StructType(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fluxline.config import RISK_LEVELS
 from fluxline.operators.scoring import RuleSet, load_rules, score_events
 from fluxline.operators.summaries import level_rows, top_k
-from fluxline.sources.feed import MESSAGE_ID, distinct_messages, parse_feed, read_feed
+from fluxline.operators.ordered import add_time_slice, number_rows
+from fluxline.sources.feed import ARRIVAL_ORDER, MESSAGE_ID, distinct_messages, parse_feed, read_feed
 
 # Raw measures kept on every scored reading of the history.
 HISTORY_MEASURES = ["pressure_mpa", "temp_hot_c", "radiation_usvh", "flow_pct"]
@@ -142,3 +143,19 @@ def hourly_unit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("is_alert").alias("alerts"),
         F.max("score").alias("max_score"),
     )
+
+
+def risk_level_changes(spark: SparkSession, data_dir: str, slice_seconds: float = 60.0) -> DataFrame:
+    """Per unit in arrival order, readings whose level differs from the previous reading's.
+
+    A unit's first reading counts as a change from LOW when it is not LOW.
+    """
+    scored = scored_feed(read_feed(spark, data_dir), load_rules(spark, data_dir), history=False)
+    staged = add_time_slice(scored, "broker_ts", slice_seconds)
+    numbered = number_rows(staged, ["reactor_id"], ARRIVAL_ORDER, lag_cols=["risk_level"], lags=(1,))
+    prev = F.coalesce(F.col("risk_level_lag1"), F.lit("LOW"))
+    changed = numbered.filter(F.col("risk_level") != prev)
+    return changed.select(
+        "reactor_id", "kafka_partition", "kafka_offset", "broker_ts", prev.alias("previous_level"),
+        "risk_level", "score",
+    )

@@ -67,3 +67,20 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_library() -> None:
+    """Send this library's Python functions to workers by value.
+
+    Pandas functions defined here then run on executors where the package
+    is not installed; where it is installed this changes nothing.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
