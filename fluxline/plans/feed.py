@@ -7,12 +7,28 @@ from pyspark.sql import functions as F
 
 from fluxline.functions.time import epoch_to_second
 from fluxline.operators import quality as ql
+from fluxline.plans.sql_parts import FEED_READINGS
 from fluxline.operators.windows import WINDOW_MEASURES, window_stats as window_aggregate
 from fluxline.session import fresh_folder
 from fluxline.sources import feed as fd
 from fluxline.sources.encode import encode_readings as encode
 from fluxline.sources.feed import MESSAGE_ID, feed_readings, read_feed
 
+# All columns of each distinct topic message (DuckDB).
+DEDUP_REPLAYS_SQL = "SELECT DISTINCT * FROM plant_feed"
+
+# Consecutive readings of a unit, in event-time order, more than 10 s apart (DuckDB).
+READING_GAPS_SQL = f"""
+WITH {FEED_READINGS},
+ordered AS (
+  SELECT unit, ts_epoch,
+         lag(ts_epoch) OVER (PARTITION BY unit ORDER BY ts_epoch, kafka_partition, kafka_offset) AS prev
+  FROM readings WHERE unit IS NOT NULL AND ts_epoch IS NOT NULL AND NOT isnan(ts_epoch)
+)
+SELECT unit AS reactor_id, prev AS gap_start, ts_epoch AS gap_end, ts_epoch - prev AS gap_s
+FROM ordered WHERE ts_epoch - prev > 10
+"""
+
 # Relative accuracy requested from the approximate distinct count.
 DISTINCT_RSD = 0.01
 # Sketch accuracy of the approximate percentiles (rank error about 1/accuracy).

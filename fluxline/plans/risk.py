@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxline.config import RISK_LEVELS
+from fluxline.plans.sql_parts import FEED_READINGS, LEVELS, scored as scored_sql
 from fluxline.operators.scoring import RuleSet, load_rules, score_events
 from fluxline.operators.summaries import level_rows, top_k
 from fluxline.operators.ordered import add_time_slice, number_rows
@@ -159,3 +160,28 @@ def risk_level_changes(spark: SparkSession, data_dir: str, slice_seconds: float
         "reactor_id", "kafka_partition", "kafka_offset", "broker_ts", prev.alias("previous_level"),
         "risk_level", "score",
     )
+
+
+# Readings and score sum per risk level over the whole feed (DuckDB).
+FEED_RISK_DISTRIBUTION_SQL = f"""
+WITH {FEED_READINGS},
+{scored_sql("readings", ["kafka_partition", "kafka_offset"])}
+SELECT lv.risk_level, CAST(count(s.score) AS BIGINT) AS readings,
+       CAST(coalesce(sum(s.score), 0) AS BIGINT) AS score_sum
+FROM {LEVELS} LEFT JOIN scored s ON s.risk_level = lv.risk_level
+GROUP BY lv.risk_level, lv.pos ORDER BY lv.pos
+"""
+
+# Per-unit level counts, alerts, mean and peak score (DuckDB).
+RISK_BY_UNIT_SQL = f"""
+WITH {FEED_READINGS},
+{scored_sql("readings", ["kafka_partition", "kafka_offset"])}
+SELECT coalesce(unit, 'UNKNOWN') AS reactor_id, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE risk_level = 'LOW') AS BIGINT) AS low,
+       CAST(count(*) FILTER (WHERE risk_level = 'MEDIUM') AS BIGINT) AS medium,
+       CAST(count(*) FILTER (WHERE risk_level = 'HIGH') AS BIGINT) AS high,
+       CAST(count(*) FILTER (WHERE risk_level = 'CRITICAL') AS BIGINT) AS critical,
+       CAST(count(*) FILTER (WHERE risk_level IN ('HIGH', 'CRITICAL')) AS BIGINT) AS alerts,
+       avg(score) AS mean_score, max(score) AS max_score
+FROM scored GROUP BY 1
+"""

@@ -11,9 +11,46 @@ from fluxline.config import TrendLimits
 from fluxline.operators import trend as tr
 from fluxline.operators.ordered import SLICE, add_time_slice
 from fluxline.operators.throttle import throttle
+from fluxline.plans.sql_parts import FEED_READINGS
 from fluxline.sources.feed import ARRIVAL_ORDER, read_feed
 
 LIMITS = TrendLimits()
+
+_TREND_READINGS = f"""{FEED_READINGS},
+trend AS (
+  SELECT unit AS reactor_id, kafka_partition, kafka_offset, broker_ts, ts_epoch, pressure_mpa, temp_hot_c
+  FROM readings
+  WHERE unit IS NOT NULL AND ts_epoch IS NOT NULL AND NOT isnan(ts_epoch)
+    AND pressure_mpa IS NOT NULL AND NOT isnan(pressure_mpa) AND temp_hot_c IS NOT NULL AND NOT isnan(temp_hot_c)
+)"""
+
+# Readings reaching a hard limit, with every limit reached in fixed order (DuckDB).
+LIMIT_BREACHES_SQL = f"""
+WITH {_TREND_READINGS},
+marked AS (
+  SELECT *, list_filter([CASE WHEN pressure_mpa <= 13 THEN 'PRESSURE_LOW' END,
+                         CASE WHEN pressure_mpa >= 17 THEN 'PRESSURE_HIGH' END,
+                         CASE WHEN temp_hot_c >= 320 THEN 'TEMP_HIGH' END], lambda x: x IS NOT NULL) AS breaches
+  FROM trend
+)
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, pressure_mpa, temp_hot_c, breaches
+FROM marked WHERE len(breaches) > 0
+"""
+
+# Position in arrival order and end-to-end slopes over the last five readings (DuckDB).
+TRAILING_SLOPE_SQL = f"""
+WITH {_TREND_READINGS},
+w AS (
+  SELECT *, CAST(row_number() OVER u AS BIGINT) AS row_no, lag(ts_epoch, 4) OVER u AS ts4,
+         lag(pressure_mpa, 4) OVER u AS p4, lag(temp_hot_c, 4) OVER u AS t4
+  FROM trend WINDOW u AS (PARTITION BY reactor_id ORDER BY broker_ts, kafka_partition, kafka_offset)
+)
+SELECT reactor_id, kafka_partition, kafka_offset, row_no, ts_epoch,
+       CASE WHEN row_no >= 5 THEN ts_epoch - ts4 END AS dt,
+       CASE WHEN row_no >= 5 AND ts_epoch - ts4 > 0 THEN (pressure_mpa - p4) / (ts_epoch - ts4) END AS pressure_slope,
+       CASE WHEN row_no >= 5 AND ts_epoch - ts4 > 0 THEN (temp_hot_c - t4) / (ts_epoch - ts4) END AS temp_slope
+FROM w
+"""
 ID = ["reactor_id", "kafka_partition", "kafka_offset"]
 
 
