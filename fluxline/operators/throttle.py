@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-from fluxline.operators.ordered import SLICE
+from fluxline.operators.ordered import SLICE, add_time_slice
 from fluxline.session import checkpoint_root, ship_library
 
 
@@ -56,13 +56,20 @@ def throttle(
     ts_col: str,
     interval_col: str,
     max_rounds: int | None = None,
+    slice_time_col: str | None = None,
+    slice_seconds: float = 600.0,
 ) -> DataFrame:
     """Emitted candidates, per channel ``keys``, scanned in ``order``.
 
-    ``candidates`` must carry the slice column (monotone in ``order``) and a
-    per-row interval in ``interval_col``.  Returns the emitted rows with the
-    candidate columns.
+    ``candidates`` carry a per-row interval in ``interval_col`` and either the
+    slice column (monotone in ``order``) or, with ``slice_time_col``, the
+    timestamp it is cut from.  Candidates are far fewer than readings, so
+    their slices are longer: a burst of alerts then usually sits in one
+    slice and the carry settles in two passes.  Returns the emitted rows
+    with the candidate columns.
     """
+    if slice_time_col is not None:
+        candidates = add_time_slice(candidates, slice_time_col, slice_seconds)
     spark = candidates.sparkSession
     checkpoint_root(spark)
     ship_library()

@@ -110,9 +110,11 @@ def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _breach_alerts(readings: DataFrame) -> DataFrame:
     cands = readings.withColumn("breaches", tr.breaches(F.col("pressure_mpa"), F.col("temp_hot_c"), LIMITS))
     cands = cands.filter(F.size("breaches") > 0)
-    cands = add_time_slice(cands, "broker_ts", 60.0).withColumn("_interval", F.lit(LIMITS.breach_interval_s))
-    cands = cands.select(*ID, "broker_ts", "ts_epoch", "pressure_mpa", "temp_hot_c", "breaches", SLICE, "_interval")
-    return throttle(cands, ["reactor_id"], ARRIVAL_ORDER, "ts_epoch", "_interval").drop(SLICE, "_interval")
+    cands = cands.withColumn("_interval", F.lit(LIMITS.breach_interval_s))
+    cands = cands.select(*ID, "broker_ts", "ts_epoch", "pressure_mpa", "temp_hot_c", "breaches", "_interval")
+    return throttle(cands, ["reactor_id"], ARRIVAL_ORDER, "ts_epoch", "_interval", slice_time_col="broker_ts").drop(
+        SLICE, "_interval"
+    )
 
 
 def breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,11 +124,13 @@ def breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast_alerts(elig: DataFrame) -> DataFrame:
-    cols = [*ID, "broker_ts", "ts_epoch", "value", "slope", "limit_value", "eta_s", "kind", SLICE]
+    cols = [*ID, "broker_ts", "ts_epoch", "value", "slope", "limit_value", "eta_s", "kind"]
     press = tr.pressure_forecasts(elig, LIMITS).select(*cols).withColumn("channel", F.lit("pressure"))
     temp = tr.temperature_forecasts(elig, LIMITS).select(*cols).withColumn("channel", F.lit("temperature"))
     cands = press.unionByName(temp).withColumn("_interval", F.lit(LIMITS.forecast_interval_s))
-    return throttle(cands, ["reactor_id", "channel"], ARRIVAL_ORDER, "ts_epoch", "_interval").drop(SLICE, "_interval")
+    return throttle(
+        cands, ["reactor_id", "channel"], ARRIVAL_ORDER, "ts_epoch", "_interval", slice_time_col="broker_ts"
+    ).drop(SLICE, "_interval")
 
 
 def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +144,11 @@ def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _recovery_alerts(elig: DataFrame) -> DataFrame:
     cands = tr.recovery_candidates(elig).select(
-        *ID, "broker_ts", "ts_epoch", "signal", "value", "dev", "slope", SLICE
+        *ID, "broker_ts", "ts_epoch", "signal", "value", "dev", "slope"
     ).withColumn("_interval", F.lit(LIMITS.recovery_interval_s))
-    return throttle(cands, ["reactor_id", "signal"], ARRIVAL_ORDER, "ts_epoch", "_interval").drop(SLICE, "_interval")
+    return throttle(
+        cands, ["reactor_id", "signal"], ARRIVAL_ORDER, "ts_epoch", "_interval", slice_time_col="broker_ts"
+    ).drop(SLICE, "_interval")
 
 
 def recovery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
