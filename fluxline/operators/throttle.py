@@ -6,14 +6,23 @@ candidate's; suppressed candidates do not move that clock.  Whether a
 candidate fires therefore depends on the whole emission history of its
 channel, which no window function or time bucketing reproduces.
 
-The scan runs per (channel, time slice) in an Arrow-batched pandas function,
-so no task ever holds more than one slice of one channel.  A slice needs the
-clock left by its predecessors; that carry is solved by fixed-point
-iteration on a one-row-per-slice table: every slice is first scanned with an
-empty clock, each slice then receives the clock its predecessor ended with,
-and slices are rescanned until no incoming clock changes.  A slice's own
-emissions usually stop depending on the incoming clock after its first
-interval, so two passes typically suffice; the result is exact in any case.
+The scan is split into time slices per channel, and the clock each slice
+inherits is found without ever scanning a channel in one task:
+
+1. Per slice (Arrow-batched pandas), summarise the slice's end clock as a
+   function of the incoming clock.  The first emission is always at a
+   "record" candidate (later than every earlier one in the slice), and only
+   records that the incoming clock can still reach matter: those whose
+   predecessors all lie below ``G + interval``, where ``G`` is the latest
+   candidate time of the channel's earlier slices.  For each such record the
+   slice is scanned once with the emission forced there.
+2. Per channel, fold the small one-row-per-slice summaries in slice order
+   to get every slice's true incoming clock.
+3. Per slice, scan once more with the true incoming clock and keep the
+   emitted candidates.
+
+The result is exact for any slicing.  Step 2 touches one row per slice,
+steps 1 and 3 one slice of one channel per group.
 """
 
 from __future__ import annotations
@@ -22,28 +31,72 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
 
 from fluxline.operators.ordered import SLICE, add_time_slice
 from fluxline.session import checkpoint_root, ship_library
 
 
-def _slice_runner(order: list[str], ts_col: str, interval_col: str):
-    """Pandas function scanning one (channel, slice) group; self-contained for the workers."""
+def _scan(ts: np.ndarray, gap: float, clock, start: int = 0):
+    """Sequential throttle over ``ts[start:]`` from ``clock``; returns flags and end clock."""
+    emit = np.zeros(len(ts), dtype=bool)
+    last = clock
+    for i in range(start, len(ts)):
+        if last is None or ts[i] - last >= gap:
+            emit[i] = True
+            last = float(ts[i])
+    return emit, last
+
+
+def _summariser(keys: list[str], order: list[str], ts_col: str, interval_col: str):
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort")
+        ts = pdf[ts_col].to_numpy(dtype=float)
+        gap = float(pdf[interval_col].iloc[0])
+        reach = pdf["_reach"].iloc[0]
+        reach = None if pd.isna(reach) else float(reach) + gap
+        rec_ts, rec_end = [], []
+        highest = None
+        for j in range(len(ts)):
+            if highest is not None and ts[j] <= highest:
+                continue
+            if rec_ts and (reach is None or highest >= reach):
+                break
+            _, end = _scan(ts, gap, float(ts[j]), start=j + 1)
+            rec_ts.append(float(ts[j]))
+            rec_end.append(end)
+            highest = float(ts[j])
+        row = {k: pdf[k].iloc[0] for k in keys}
+        row.update({SLICE: pdf[SLICE].iloc[0], "_gap": gap, "_rec_ts": rec_ts, "_rec_end": rec_end})
+        return pd.DataFrame([row])
+
+    return summarise
+
+
+def _folder(keys: list[str]):
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(SLICE, kind="mergesort")
+        clock, incoming = None, []
+        for gap, rec_ts, rec_end in zip(pdf["_gap"], pdf["_rec_ts"], pdf["_rec_end"]):
+            incoming.append(np.nan if clock is None else clock)
+            for t, end in zip(rec_ts, rec_end):
+                if clock is None or t - clock >= gap:
+                    clock = float(end)
+                    break
+        out = pdf[[*keys, SLICE]].copy()
+        out["_in"] = incoming
+        return out
+
+    return fold
 
+
+def _scanner(order: list[str], ts_col: str, interval_col: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
         incoming = pdf["_in"].iloc[0]
-        last = None if pd.isna(incoming) else float(incoming)
-        ts = pdf[ts_col].to_numpy(dtype=float)
-        gap = pdf[interval_col].to_numpy(dtype=float)
-        emit = np.zeros(len(ts), dtype=bool)
-        for i in range(len(ts)):
-            if last is None or ts[i] - last >= gap[i]:
-                emit[i] = True
-                last = float(ts[i])
+        clock = None if pd.isna(incoming) else float(incoming)
+        emit, _ = _scan(pdf[ts_col].to_numpy(dtype=float), float(pdf[interval_col].iloc[0]), clock)
         pdf["_emit"] = emit
-        pdf["_end"] = np.nan if last is None else last
         return pdf
 
     return run
@@ -55,18 +108,15 @@ def throttle(
     order: list[str],
     ts_col: str,
     interval_col: str,
-    max_rounds: int | None = None,
     slice_time_col: str | None = None,
     slice_seconds: float = 600.0,
 ) -> DataFrame:
     """Emitted candidates, per channel ``keys``, scanned in ``order``.
 
-    ``candidates`` carry a per-row interval in ``interval_col`` and either the
-    slice column (monotone in ``order``) or, with ``slice_time_col``, the
-    timestamp it is cut from.  Candidates are far fewer than readings, so
-    their slices are longer: a burst of alerts then usually sits in one
-    slice and the carry settles in two passes.  Returns the emitted rows
-    with the candidate columns.
+    ``interval_col`` holds the channel's interval (constant within a
+    channel).  Candidates carry either the slice column (monotone in
+    ``order``) or, with ``slice_time_col``, the timestamp it is cut from.
+    Returns the emitted rows with the candidate columns.
     """
     if slice_time_col is not None:
         candidates = add_time_slice(candidates, slice_time_col, slice_seconds)
@@ -75,35 +125,36 @@ def throttle(
     ship_library()
     group = [*keys, SLICE]
     base = candidates.checkpoint()
-    out_schema = StructType(
-        list(base.schema.fields)
+
+    # Latest candidate time of the channel before each slice bounds the incoming clock.
+    per_slice = base.groupBy(*group).agg(F.max(ts_col).alias("_top"))
+    w = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    reach = per_slice.select(*group, F.max("_top").over(w).alias("_reach"))
+
+    key_fields = [f for f in base.schema.fields if f.name in keys]
+    summary_schema = StructType(
+        key_fields
         + [
-            StructField("_in", DoubleType()),
-            StructField("_emit", BooleanType()),
-            StructField("_end", DoubleType()),
+            StructField(SLICE, base.schema[SLICE].dataType),
+            StructField("_gap", DoubleType()),
+            StructField("_rec_ts", ArrayType(DoubleType())),
+            StructField("_rec_end", ArrayType(DoubleType())),
         ]
     )
-    runner = _slice_runner(order, ts_col, interval_col)
-    incoming = base.select(*group).distinct().withColumn("_in", F.lit(None).cast("double"))
-    rounds = 0
-    while True:
-        rounds += 1
-        scanned = (
-            base.join(incoming, on=group, how="left")
-            .groupBy(*group)
-            .applyInPandas(runner, out_schema)
-            .checkpoint()
-        )
-        ends = scanned.groupBy(*group).agg(F.first("_end").alias("_end"))
-        w = Window.partitionBy(*keys).orderBy(SLICE)
-        proposed = ends.select(*group, F.lag("_end", 1).over(w).alias("_in")).checkpoint()
-        changed = (
-            proposed.alias("p")
-            .join(incoming.alias("c"), on=group)
-            .filter(~F.col("p._in").eqNullSafe(F.col("c._in")))
-            .count()
-        )
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
-            break
-        incoming = proposed
-    return scanned.filter("_emit").drop("_in", "_emit", "_end")
+    summaries = (
+        base.join(reach, on=group, how="left")
+        .groupBy(*group)
+        .applyInPandas(_summariser(keys, order, ts_col, interval_col), summary_schema)
+    )
+    incoming_schema = StructType(key_fields + [StructField(SLICE, base.schema[SLICE].dataType), StructField("_in", DoubleType())])
+    incoming = summaries.groupBy(*keys).applyInPandas(_folder(keys), incoming_schema)
+
+    out_schema = StructType(
+        list(base.schema.fields) + [StructField("_in", DoubleType()), StructField("_emit", BooleanType())]
+    )
+    scanned = (
+        base.join(incoming, on=group, how="left")
+        .groupBy(*group)
+        .applyInPandas(_scanner(order, ts_col, interval_col), out_schema)
+    )
+    return scanned.filter("_emit").drop("_in", "_emit")
