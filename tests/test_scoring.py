@@ -1,4 +1,4 @@
-"""Rule scoring: the service's four reference scenarios and every band boundary."""
+"""Rule scoring: four golden scoring scenarios and every band boundary."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def rules(spark, small_tables):
     return load_rules(spark, small_tables)
 
 
-def test_reference_scenarios(spark, rules):
+def test_golden_scenarios(spark, rules):
     cases = [
         ({"pressure_mpa": 15.1, "temp_hot_c": 305, "flow_pct": 100, "radiation_usvh": 0.12}, 0, "LOW", []),
         ({"pressure_mpa": 11.5, "temp_hot_c": 310, "flow_pct": 95, "radiation_usvh": 0.45}, 55, "HIGH",
