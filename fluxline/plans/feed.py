@@ -29,6 +29,54 @@ SELECT unit AS reactor_id, prev AS gap_start, ts_epoch AS gap_end, ts_epoch - pr
 FROM ordered WHERE ts_epoch - prev > 10
 """
 
+def _mean_sql(col: str, places: int) -> str:
+    """Exact decimal mean of ``col`` rounded half away from zero, in integer arithmetic."""
+    q = f"sum(TRY_CAST(round({col} * 1e6) AS BIGINT)) FILTER (WHERE NOT isnan({col}))"
+    d = f"(count({col}) FILTER (WHERE NOT isnan({col})) * {10 ** (6 - places)})"
+    return (
+        f"CASE WHEN {d} > 0 THEN sign({q}) * ((2 * abs({q}) + {d}) // (2 * {d})) / {10.0 ** places} END"
+    )
+
+
+def _extreme_sql(fn: str, col: str, places: int) -> str:
+    return f"round({fn}({col}) FILTER (WHERE NOT isnan({col})), {places})"
+
+
+# Ten aggregates per unit and 30-second event-time window (DuckDB).
+WINDOW_STATS_SQL = f"""
+WITH {FEED_READINGS},
+timed AS (
+  SELECT *, to_timestamp(floor(ts_epoch)) AS event_time FROM readings
+  WHERE ts_epoch IS NOT NULL AND NOT isnan(ts_epoch)
+)
+SELECT time_bucket(INTERVAL 30 SECONDS, event_time) AS window_start,
+       time_bucket(INTERVAL 30 SECONDS, event_time) + INTERVAL 30 SECONDS AS window_end,
+       unit AS reactor_id,
+       {_mean_sql("neutron_flux_pct", 2)} AS avg_flux,
+       {_mean_sql("pressure_mpa", 3)} AS avg_pressure,
+       {_extreme_sql("max", "pressure_mpa", 3)} AS max_pressure,
+       {_extreme_sql("min", "pressure_mpa", 3)} AS min_pressure,
+       {_mean_sql("temp_hot_c", 2)} AS avg_temp_hot,
+       {_extreme_sql("max", "temp_hot_c", 2)} AS max_temp_hot,
+       {_mean_sql("radiation_usvh", 4)} AS avg_radiation,
+       {_extreme_sql("max", "radiation_usvh", 4)} AS max_radiation,
+       {_mean_sql("power_mwe", 2)} AS avg_power_mwe,
+       CAST(count(unit) AS BIGINT) AS events_count
+FROM timed GROUP BY 1, 2, 3
+"""
+
+# Readings more than 5 s behind the newest event time seen earlier in arrival order (DuckDB).
+LATE_ARRIVALS_SQL = f"""
+WITH {FEED_READINGS},
+seen AS (
+  SELECT kafka_partition, kafka_offset, unit AS reactor_id, ts_epoch, broker_ts,
+         max(ts_epoch) OVER (ORDER BY broker_ts, kafka_partition, kafka_offset
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+  FROM readings WHERE ts_epoch IS NOT NULL AND NOT isnan(ts_epoch)
+)
+SELECT *, newest_seen - ts_epoch AS lag_s FROM seen WHERE newest_seen - ts_epoch > 5
+"""
+
 # Relative accuracy requested from the approximate distinct count.
 DISTINCT_RSD = 0.01
 # Sketch accuracy of the approximate percentiles (rank error about 1/accuracy).

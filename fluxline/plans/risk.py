@@ -185,3 +185,25 @@ SELECT coalesce(unit, 'UNKNOWN') AS reactor_id, CAST(count(*) AS BIGINT) AS read
        avg(score) AS mean_score, max(score) AS max_score
 FROM scored GROUP BY 1
 """
+
+# Per unit and event-time hour: readings, alerts and peak score (DuckDB).
+HOURLY_UNIT_RISK_SQL = f"""
+WITH {FEED_READINGS},
+{scored_sql("readings", ["kafka_partition", "kafka_offset"])}
+SELECT coalesce(unit, 'UNKNOWN') AS reactor_id,
+       date_trunc('hour', to_timestamp(floor(ts_epoch))) AS hour_start,
+       CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE risk_level IN ('HIGH', 'CRITICAL')) AS BIGINT) AS alerts,
+       max(score) AS max_score
+FROM scored WHERE ts_epoch IS NOT NULL AND NOT isnan(ts_epoch)
+GROUP BY 1, 2
+"""
+
+# Per unit and rule, readings that fired the rule (DuckDB).
+RULE_COUNTS_BY_UNIT_SQL = f"""
+WITH {FEED_READINGS},
+{scored_sql("readings", ["kafka_partition", "kafka_offset"])}
+SELECT coalesce(r.unit, 'UNKNOWN') AS reactor_id, f.rule_id, CAST(count(*) AS BIGINT) AS fired
+FROM fired f JOIN readings r USING (kafka_partition, kafka_offset)
+GROUP BY 1, 2
+"""

@@ -54,6 +54,37 @@ FROM w
 ID = ["reactor_id", "kafka_partition", "kafka_offset"]
 
 
+# Eligible readings with setpoint deviations and per-signal direction (DuckDB).
+TREND_DIRECTION_SQL = f"""
+WITH {_TREND_READINGS},
+w AS (
+  SELECT *, row_number() OVER u AS row_no, lag(ts_epoch, 4) OVER u AS ts4,
+         lag(pressure_mpa, 4) OVER u AS p4, lag(temp_hot_c, 4) OVER u AS t4
+  FROM trend WINDOW u AS (PARTITION BY reactor_id ORDER BY broker_ts, kafka_partition, kafka_offset)
+),
+e AS (
+  SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch,
+         pressure_mpa - 15.07 AS pd, temp_hot_c - 305.40 AS td,
+         (pressure_mpa - p4) / (ts_epoch - ts4) AS ps, (temp_hot_c - t4) / (ts_epoch - ts4) AS ts_
+  FROM w
+  WHERE row_no >= 5 AND ts_epoch - ts4 > 0
+    AND pressure_mpa > 13 AND pressure_mpa < 17 AND temp_hot_c < 320
+)
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch,
+       pd AS pressure_dev,
+       CASE WHEN abs(pd) <= 0.05 THEN 'IN_ZONE'
+            WHEN (pd > 0 AND ps > 0.001) OR (pd < 0 AND ps < -0.001) THEN 'DIVERGING'
+            WHEN (pd > 0 AND ps < -0.001) OR (pd < 0 AND ps > 0.1) THEN 'CONVERGING'
+            ELSE 'STEADY' END AS pressure_dir,
+       td AS temp_dev,
+       CASE WHEN abs(td) <= 0.5 THEN 'IN_ZONE'
+            WHEN (td > 0 AND ts_ > 0.005) OR (td < 0 AND ts_ < -0.1) THEN 'DIVERGING'
+            WHEN (td > 0 AND ts_ < -0.005) OR (td < 0 AND ts_ > 0.005) THEN 'CONVERGING'
+            ELSE 'STEADY' END AS temp_dir
+FROM e
+"""
+
+
 def _sloped(spark: SparkSession, data_dir: str, extra_lags=()) -> DataFrame:
     return tr.with_trailing_slope(tr.trend_readings(read_feed(spark, data_dir)), LIMITS, extra_lags=extra_lags)
 
