@@ -54,34 +54,83 @@ FROM w
 ID = ["reactor_id", "kafka_partition", "kafka_offset"]
 
 
-# Eligible readings with setpoint deviations and per-signal direction (DuckDB).
-TREND_DIRECTION_SQL = f"""
-WITH {_TREND_READINGS},
+_ELIGIBLE = f"""{_TREND_READINGS},
 w AS (
   SELECT *, row_number() OVER u AS row_no, lag(ts_epoch, 4) OVER u AS ts4,
          lag(pressure_mpa, 4) OVER u AS p4, lag(temp_hot_c, 4) OVER u AS t4
   FROM trend WINDOW u AS (PARTITION BY reactor_id ORDER BY broker_ts, kafka_partition, kafka_offset)
 ),
 e AS (
-  SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch,
+  SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, pressure_mpa, temp_hot_c,
          pressure_mpa - 15.07 AS pd, temp_hot_c - 305.40 AS td,
          (pressure_mpa - p4) / (ts_epoch - ts4) AS ps, (temp_hot_c - t4) / (ts_epoch - ts4) AS ts_
   FROM w
   WHERE row_no >= 5 AND ts_epoch - ts4 > 0
     AND pressure_mpa > 13 AND pressure_mpa < 17 AND temp_hot_c < 320
-)
-SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch,
-       pd AS pressure_dev,
+),
+d AS (
+  SELECT *,
        CASE WHEN abs(pd) <= 0.05 THEN 'IN_ZONE'
             WHEN (pd > 0 AND ps > 0.001) OR (pd < 0 AND ps < -0.001) THEN 'DIVERGING'
             WHEN (pd > 0 AND ps < -0.001) OR (pd < 0 AND ps > 0.1) THEN 'CONVERGING'
             ELSE 'STEADY' END AS pressure_dir,
-       td AS temp_dev,
        CASE WHEN abs(td) <= 0.5 THEN 'IN_ZONE'
             WHEN (td > 0 AND ts_ > 0.005) OR (td < 0 AND ts_ < -0.1) THEN 'DIVERGING'
             WHEN (td > 0 AND ts_ < -0.005) OR (td < 0 AND ts_ > 0.005) THEN 'CONVERGING'
             ELSE 'STEADY' END AS temp_dir
-FROM e
+  FROM e
+)"""
+
+# Eligible readings with setpoint deviations and per-signal direction (DuckDB).
+TREND_DIRECTION_SQL = f"""
+WITH {_ELIGIBLE}
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, pd AS pressure_dev, pressure_dir,
+       td AS temp_dev, temp_dir
+FROM d
+"""
+
+# Diverging pressure: time to the low or high limit, graded RAPID or CREEPING (DuckDB).
+PRESSURE_FORECASTS_SQL = f"""
+WITH {_ELIGIBLE},
+f AS (
+  SELECT *, CASE WHEN ps < 0 THEN 13.0 ELSE 17.0 END AS limit_value FROM d
+  WHERE pressure_dir = 'DIVERGING' AND ps <> 0
+),
+g AS (
+  SELECT *, (limit_value - pressure_mpa) / ps AS eta_s FROM f
+)
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, pressure_mpa AS value, ps AS slope,
+       limit_value, eta_s,
+       CASE WHEN eta_s > 0 AND eta_s < 30 AND (ps <= -0.05 OR ps >= 0.05) THEN 'RAPID'
+            ELSE 'CREEPING' END AS kind
+FROM g
+WHERE (eta_s > 0 AND eta_s < 30 AND (ps <= -0.05 OR ps >= 0.05))
+   OR (eta_s > 0 AND eta_s < 90 AND ((ps > -0.05 AND ps <= -0.01) OR (ps >= 0.01 AND ps < 0.05)))
+"""
+
+# Rising temperature: time to 320, graded RAPID or CREEPING (DuckDB).
+TEMPERATURE_FORECASTS_SQL = f"""
+WITH {_ELIGIBLE},
+g AS (
+  SELECT *, 320.0 AS limit_value, (320.0 - temp_hot_c) / ts_ AS eta_s FROM d
+  WHERE temp_dir = 'DIVERGING' AND ts_ > 0
+)
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, temp_hot_c AS value, ts_ AS slope,
+       limit_value, eta_s,
+       CASE WHEN ts_ >= 0.4 AND eta_s > 0 AND eta_s < 30 THEN 'RAPID' ELSE 'CREEPING' END AS kind
+FROM g
+WHERE (ts_ >= 0.4 AND eta_s > 0 AND eta_s < 30) OR (ts_ >= 0.05 AND ts_ < 0.4 AND eta_s > 0 AND eta_s < 90)
+"""
+
+# Eligible readings per signal moving back toward the setpoint (DuckDB).
+RECOVERY_CANDIDATES_SQL = f"""
+WITH {_ELIGIBLE}
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, 'pressure' AS signal, pressure_mpa AS value,
+       pd AS dev, ps AS slope
+FROM d WHERE pressure_dir = 'CONVERGING'
+UNION ALL
+SELECT reactor_id, kafka_partition, kafka_offset, ts_epoch, 'temperature', temp_hot_c, td, ts_
+FROM d WHERE temp_dir = 'CONVERGING'
 """
 
 
