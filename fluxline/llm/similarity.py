@@ -12,9 +12,11 @@ goes through these steps, none of which loses a link:
    linked pair shares a rare element, or one more frequent element than there
    are classes.  So rare elements are indexed alone, and frequent ones as pairs
    within a class.
-4. Nodes under one index entry are compared with a few pivots, not with each
-   other, and entries whose nodes are all connected need nothing more.  What is
-   left goes on with twice as many pivots each time.
+4. Nodes under one index entry are compared with its most typical node, not with
+   each other.  Entries whose nodes are then all connected need nothing more.
+5. What is left falls into clusters of nodes that meet in the index.  Their sets
+   are compared in blocks of bounded size, and each block returns only the links
+   that connect its nodes, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from fluxline.llm.shared import map_batches, read_table, slices, stored, worker_
 
 # Elements in more nodes than this are indexed as pairs.
 FREQUENT = 256
+# Shingles in a block of sets that are compared with each other.
+BLOCK = 400_000
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -123,7 +127,10 @@ def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def index_table(nodes: DataFrame, percent: int, frequent: int) -> DataFrame:
-    """Rows of (entry, node, size) under which every linked pair of nodes meets."""
+    """Rows of (entry, node, size, rank) under which every linked pair of nodes meets.
+
+    ``rank`` is lowest for the node whose elements most other nodes have.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sizes, starts in slices(batches):
@@ -142,10 +149,12 @@ def index_table(nodes: DataFrame, percent: int, frequent: int) -> DataFrame:
                 for size, e, c in zip(sizes, elements, counts)
             ]
             lengths = list(map(len, entries))
+            ranks = [-sum(c.as_py()) / start_length(size.as_py(), percent) for size, c in zip(sizes, counts)]
             yield pa.RecordBatch.from_pydict({
                 "entry": np.concatenate([np.empty(0, np.uint64), *entries]).view(np.int64),
                 "node": np.repeat(ids.to_numpy(), lengths),
                 "size": np.repeat(sizes.to_numpy(), lengths),
+                "rank": np.repeat(np.array(ranks, np.float64), lengths),
             })
 
     # A set this small links to equal sets only.
@@ -155,7 +164,7 @@ def index_table(nodes: DataFrame, percent: int, frequent: int) -> DataFrame:
     held = spread_out.join(shared, "element").groupBy("node", "size").agg(
         F.collect_list("element").alias("elements"), F.collect_list("nodes").alias("counts")
     )
-    return map_batches(held.select("node", "size", "elements", "counts"), index, "entry long, node long, size int")
+    return map_batches(held.select("node", "size", "elements", "counts"), index, "entry long, node long, size int, rank double")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -184,56 +193,88 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
 def connected(links: DataFrame) -> DataFrame:
     """Rows (node, root): the smallest node that each linked node reaches.
 
-    Every node points to the smallest neighbour it knows, and neighbours are
-    replaced by what they point to, until nothing changes.  Chains halve with
-    each turn.
+    Each turn replaces both ends of every link by the smallest node known to
+    them, so that links shrink to stars; links whose ends have met drop out.
     """
-    both = links.select("a", "b").union(links.select("b", "a"))
-    roots = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "roots")
+    roots, open_links = None, links.select("a", "b").where("a <> b")
     while True:
-        reached = both.join(roots.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "root")
-        hooks = both.join(roots.withColumnRenamed("node", "b"), "b").select("a", F.col("root").alias("low")).join(
-            roots.withColumnRenamed("node", "a"), "a"
-        ).select(F.col("root").alias("node"), F.col("low").alias("root"))
-        jumps = roots.join(roots.select(F.col("node").alias("root"), F.col("root").alias("next")), "root").select(
-            "node", F.col("next").alias("root")
-        )
-        lower = stored(reached.union(hooks).union(jumps).union(roots).groupBy("node").agg(F.min("root").alias("root")), "roots")
-        if not lower.join(roots.withColumnRenamed("root", "old"), "node").where("root < old").limit(1).count():
-            return lower
-        roots = lower
-
-
-def link_nodes(index: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+        both = open_links.union(open_links.select("b", "a"))
+        lowest = stored(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "lowest")
+        if not lowest.limit(1).count():
+            return lowest if roots is None else roots
+        # Follow chains of smaller and smaller neighbours for two steps.
+        step = lowest.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        lowest = lowest.join(step, "root").select("node", F.col("next").alias("root"))
+        lowest = stored(lowest.join(step, "root").select("node", F.col("next").alias("root")), "lowest")
+        if roots is None:
+            roots = lowest
+        else:
+            moved = roots.join(lowest.select(F.col("node").alias("root"), F.col("root").alias("next")), "root", "left")
+            roots = stored(moved.select("node", F.coalesce("next", "root").alias("root")), "roots")
+        ends = open_links.join(lowest.select(F.col("node").alias("a"), F.col("root").alias("low_a")), "a")
+        ends = ends.join(lowest.select(F.col("node").alias("b"), F.col("root").alias("low_b")), "b")
+        open_links = stored(ends.where("low_a <> low_b").select(F.col("low_a").alias("a"), F.col("low_b").alias("b")).distinct(), "open-links")
+
+
+def block_links(table: pa.Table, width: int, percent: int) -> pa.Table:
+    """Links that connect the rows (node, text) of one block as all its links would."""
+    hashes = worker_cache("word hashes", WordHashes)
+    nodes = table["node"].to_pylist()
+    sets = [shingles(x.as_py(), width, hashes) for x in table["text"]]
+    sizes = np.array(list(map(len, sets)), np.int64)
+    holder = np.repeat(np.arange(len(sets)), sizes)
+    elements, place, often = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_inverse=True, return_counts=True)
+    order = np.argsort(place, kind="stable")
+    holder, starts = holder[order], np.concatenate([[0], np.cumsum(often)])
+    ends, group, found = np.cumsum(sizes), np.arange(len(sets)), []
+    for i, size in enumerate(sizes):
+        own = place[ends[i] - size : ends[i]]
+        own = own[often[own] > 1]
+        if not len(own):
+            continue
+        both = np.bincount(np.concatenate([holder[starts[e] : starts[e + 1]] for e in own]), minlength=len(sets))
+        linked = np.flatnonzero(100 * both >= percent * (size + sizes - both))
+        for other in linked[group[linked] != group[i]]:
+            if group[other] != group[i]:
+                found.append((nodes[i], nodes[other]))
+                group[group == group[other]] = group[i]
+    return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
+
+
+def links_in_blocks(members: DataFrame, docs: DataFrame, width: int, percent: int, block: int) -> DataFrame:
+    """Links inside each cluster of (cluster, node, size), whose sets are compared block by block.
+
+    A block holds about ``block`` shingles, and each pair of a cluster's blocks
+    is a group of its own, so no group grows with its cluster.
+    """
+    lanes = members.groupBy("cluster").agg(F.ceil(F.sum("size") / block).cast("int").alias("lanes"))
+    texts = docs.select(F.col("doc_id").alias("node"), F.col("text").cast("binary").alias("text"))
+    lane = F.pmod(F.xxhash64("node"), "lanes").cast("int")
+    rows = members.join(lanes, "cluster").select("cluster", "node", lane.alias("lane"), "lanes").join(texts, "node")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    groups = rows.select("cluster", F.least("lane", "other").alias("low"), F.greatest("lane", "other").alias("high"), "node", "text")
+    return groups.groupBy("cluster", "low", "high").applyInArrow(lambda table: block_links(table, width, percent), "a long, b long")
+
+
+def link_nodes(index: DataFrame, docs: DataFrame, width: int, percent: int, block: int) -> DataFrame:
     """Connect the nodes that link, as rows (node, root); nodes without links may be missing."""
-    links = roots = None
-    pivots_each = 1
-    while True:
-        part = F.pmod(F.xxhash64("node"), F.lit(pivots_each))
-        pivots = index.groupBy("entry", part.alias("part")).agg(F.min(F.struct("node", "size")).alias("pivot"), F.count("*").alias("n"))
-        pivots = pivots.select("entry", F.col("pivot.node").alias("b"), F.col("pivot.size").alias("b_size"), "n")
-        if pivots_each == 1:
-            pivots = pivots.where("n > 1")
-        if roots is not None:
-            pivots = pivots.join(roots.select(F.col("node").alias("b"), F.col("root").alias("b_root")), "b", "left")
-        met = index.join(pivots, "entry").where(f"node <> b and 100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
-        if roots is not None:
-            met = met.where("coalesce(root, node) <> coalesce(b_root, b)")
-        pairs = stored(met.select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "pairs")
-        found = stored(verified(pairs, docs, width, percent), "links")
-        links = found if links is None else links.union(found)
-        roots = connected(links)
-        done = pivots.select("entry", F.col("b").alias("node"))
-        rest = index.select("entry", "node", "size").join(done, ["entry", "node"], "left_anti").join(roots, "node", "left")
-        root = F.coalesce("root", "node")
-        open_entries = rest.groupBy("entry").agg(F.min(root).alias("low"), F.max(root).alias("high")).where("low < high").select("entry")
-        index = stored(rest.join(open_entries, "entry", "left_semi"), "open-index")
-        if not index.limit(1).count():
-            return roots
-        pivots_each *= 4
-
-
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
+    pivots = index.groupBy("entry").agg(F.min(F.struct("rank", "node", "size")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivots = stored(pivots.select("entry", F.col("pivot.node").alias("b"), F.col("pivot.size").alias("b_size")), "pivots")
+    met = index.join(pivots, "entry").where(f"node <> b and 100 * least(size, b_size) >= {percent} * greatest(size, b_size)")
+    pairs = stored(met.select(F.col("node").alias("a"), "b").distinct(), "pairs")
+    links = stored(verified(pairs, docs, width, percent), "links")
+    roots = connected(links)
+
+    rest = index.join(pivots, "entry").where("node <> b").join(roots, "node", "left").select("entry", "node", "size", F.coalesce("root", "node").alias("root"))
+    several = rest.groupBy("entry").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("node").alias("first")).where("low < high")
+    open_rows = stored(rest.join(several.select("entry", "first"), "entry").select("node", "size", "first").distinct(), "open-nodes")
+    clusters = connected(open_rows.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    members = open_rows.select("node", "size").distinct().join(clusters.withColumnRenamed("root", "cluster"), "node")
+    more = stored(links_in_blocks(members, docs, width, percent, block), "more-links")
+    return connected(links.union(more)) if more.limit(1).count() else roots
+
+
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, frequent: int = FREQUENT, block: int = BLOCK) -> DataFrame:
     """Per document row: ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Two documents link when their sets of ``width``-word shingles have a Jaccard
@@ -248,7 +289,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, freque
     equal = stored(usable.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     nodes = usable.join(equal.withColumnRenamed("node", "doc_id"), ["digest", "doc_id"]).withColumnRenamed("doc_id", "node")
     index = stored(index_table(nodes, percent, frequent), "index")
-    roots = link_nodes(index, docs, width, percent)
+    roots = link_nodes(index, docs, width, percent, block)
     of_set = equal.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("found"))
     joined = described.select("doc_id", "size", "digest").join(of_set, "digest", "left")
     component = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("found")).otherwise(F.col("doc_id"))

@@ -37,8 +37,8 @@ def brute_force(docs, width: int, percent: int):
     return sorted((d.doc_id, len(sets[d.doc_id]), find(d.doc_id)) for d in docs)
 
 
-@pytest.mark.parametrize("frequent", [0, 3, 256])
-def test_groups_passages_and_chains(spark, frequent):
+@pytest.mark.parametrize("frequent, block", [(0, 400_000), (3, 2000), (256, 400_000)])
+def test_groups_passages_and_chains(spark, frequent, block):
     """Made-up texts: edited copies of one base, a shared passage, chains of small edits, and unrelated texts."""
     draw = random.Random(frequent)
     word = lambda: draw.choice("abcdefghij") + str(draw.randrange(300))
@@ -56,7 +56,7 @@ def test_groups_passages_and_chains(spark, frequent):
     texts += [" ".join(word() for _ in range(n)) for n in range(1, 30)]
     draw.shuffle(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = sorted(map(tuple, similar_documents(docs, 4, 85, frequent).collect()))
+    found = sorted(map(tuple, similar_documents(docs, 4, 85, frequent, block).collect()))
     assert found == brute_force(docs.collect(), 4, 85)
 
 
