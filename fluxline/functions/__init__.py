@@ -1,23 +1,20 @@
 """Column-level helpers built only from Spark's built-in functions."""
 
 from fluxline.functions.numeric import (
-    finite_or_null,
+    number_or_null,
     rounded_mean,
     round_half_away,
-    scaled_long,
 )
 from fluxline.functions.json import CORRUPT_FIELD, is_json_object, parse_with_flag
-from fluxline.functions.time import epoch_seconds, epoch_to_second, micros_slice
+from fluxline.functions.time import epoch_seconds, epoch_to_second
 
 __all__ = [
     "CORRUPT_FIELD",
     "epoch_seconds",
     "epoch_to_second",
-    "finite_or_null",
+    "number_or_null",
     "is_json_object",
-    "micros_slice",
     "parse_with_flag",
     "rounded_mean",
     "round_half_away",
-    "scaled_long",
 ]

@@ -1,22 +1,18 @@
-"""Exact decimal rounding and NaN-safe numeric helpers."""
+"""Decimal rounding and NaN-safe numeric helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Readings carry at most four decimals; six keep every sum exact as integers.
-SCALE_DIGITS = 6
+# Sums of doubles differ in their last digits with the order of the rows.
+# Rounding to this many places first makes a mean the same in any order.
+STABLE_PLACES = 9
 
 
-def finite_or_null(c: Column) -> Column:
-    """The value when it is a finite number, else null (drops NaN and infinities)."""
-    return F.when(~F.isnan(c) & (F.abs(c) < F.lit(float("inf"))), c)
-
-
-def scaled_long(c: Column, digits: int = SCALE_DIGITS) -> Column:
-    """A finite double as an integer count of 10**-digits units; null otherwise."""
-    return F.round(finite_or_null(c) * F.lit(10.0**digits)).try_cast("long")
+def number_or_null(c: Column) -> Column:
+    """The value unless it is NaN; infinities are numbers."""
+    return F.when(~F.isnan(c), c)
 
 
 def round_half_away(c: Column, places: int) -> Column:
@@ -24,16 +20,6 @@ def round_half_away(c: Column, places: int) -> Column:
     return F.round(c, places)
 
 
-def rounded_mean(scaled_sum: Column, count: Column, places: int, digits: int = SCALE_DIGITS) -> Column:
-    """Mean of values given as an exact scaled integer sum, rounded half away from zero.
-
-    ``scaled_sum`` is the sum of ``scaled_long`` values.  The division and the
-    rounding are done in integers, so the result is the exact decimal mean
-    rounded once, independent of summation order.
-    """
-    d = count * F.lit(10 ** (digits - places))
-    q = F.abs(scaled_sum)
-    magnitude = (F.lit(2) * q + d).cast("long") / (F.lit(2) * d)
-    rounded = F.floor(magnitude)
-    signed = F.when(scaled_sum < 0, -rounded).otherwise(rounded)
-    return F.when(count > 0, signed / F.lit(10.0**places))
+def rounded_mean(mean: Column, places: int) -> Column:
+    """A mean of doubles, rounded half away from zero."""
+    return F.round(F.round(mean, STABLE_PLACES), places)

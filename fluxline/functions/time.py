@@ -6,18 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Timestamps are microseconds in a long.
+LARGEST_SECOND = 9.2e12
+
+
 def epoch_to_second(epoch: Column) -> Column:
-    """Fractional epoch seconds cut to a whole-second timestamp; null if not finite."""
-    whole = F.floor(F.when(~F.isnan(epoch) & (F.abs(epoch) < F.lit(1e13)), epoch))
+    """Fractional epoch seconds cut to a whole-second timestamp; null if no timestamp can hold them."""
+    whole = F.floor(F.when(~F.isnan(epoch) & (F.abs(epoch) < F.lit(LARGEST_SECOND)), epoch))
     return F.timestamp_seconds(whole)
 
 
 def epoch_seconds(ts: Column) -> Column:
     """A timestamp as fractional epoch seconds (microsecond precision)."""
     return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
-def micros_slice(ts: Column, slice_seconds: float) -> Column:
-    """Index of the fixed-length time slice holding ``ts`` (a timestamp)."""
-    width = max(int(slice_seconds * 1_000_000), 1)
-    return F.floor(F.unix_micros(ts) / F.lit(width)).cast("long")

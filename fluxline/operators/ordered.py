@@ -31,7 +31,9 @@ def add_time_slice(df: DataFrame, time_col: str, slice_seconds: float, is_timest
         idx = F.floor(F.unix_micros(F.col(time_col)) / F.lit(width))
     else:
         t = F.col(time_col)
-        idx = F.floor(F.when(~F.isnan(t) & (F.abs(t) < 1e15), t / F.lit(float(slice_seconds))))
+        # Times beyond any calendar share the outermost slices; their order inside stays.
+        near = F.least(F.greatest(t, F.lit(-1e15)), F.lit(1e15))
+        idx = F.floor(F.when(~F.isnan(t), near / F.lit(float(slice_seconds))))
     return df.withColumn(SLICE, idx.cast("long"))
 
 

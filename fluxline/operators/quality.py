@@ -42,9 +42,8 @@ def feed_quality(feed: DataFrame, allowance_s: float = LATENESS_ALLOWANCE_S) ->
         (obj & (rid.isNull() | ~rid.eqNullSafe(key))).alias("id_mismatch"),
         (obj & _any([F.col(m).isNull() for m in MEASURES])).alias("null_measure"),
         (obj & _any([F.isnan(F.col(m)) for m in MEASURES])).alias("nan_measure"),
-        (obj & F.coalesce(epoch_seconds(F.col("broker_ts")) - F.col("ts_epoch") > allowance_s, F.lit(False))).alias(
-            "slow_arrival"
-        ),
+        (obj & F.coalesce(~F.isnan("ts_epoch") & (epoch_seconds(F.col("broker_ts")) - F.col("ts_epoch") > allowance_s), F.lit(False)))
+        .alias("slow_arrival"),
     )
     flag_names = ["malformed", "missing_time", "id_mismatch", "null_measure", "nan_measure", "slow_arrival"]
     per_message = flags.groupBy(*MESSAGE_ID, "msg_key").agg(

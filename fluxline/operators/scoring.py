@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from fluxline.config import ALERT_LEVELS, RISK_LEVEL_CEILINGS, RISK_LEVELS
 
-# A catalogue larger than this is not a rule set but data; refuse to inline it.
-MAX_RULES = 512
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -57,12 +54,8 @@ class RuleSet:
     def from_table(cls, table: DataFrame) -> "RuleSet":
         """Read a catalogue table with the rule columns into a rule set.
 
-        The catalogue is a fixed-size reference table; its size is checked
-        before it is brought to the driver.
+        The catalogue is a reference table of fixed size.
         """
-        head = table.limit(MAX_RULES + 1).collect()
-        if len(head) > MAX_RULES:
-            raise ValueError(f"rule catalogue has more than {MAX_RULES} rows")
         rules = [
             Rule(
                 order=int(r["rule_order"]),
@@ -76,7 +69,7 @@ class RuleSet:
                 default_value=r["default_value"],
                 description=r["description"] or "",
             )
-            for r in head
+            for r in table.collect()
         ]
         return cls(tuple(sorted(rules, key=lambda x: x.order)))
 

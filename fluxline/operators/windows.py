@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fluxline.config import WindowSpec
-from fluxline.functions.numeric import finite_or_null, round_half_away, rounded_mean, scaled_long
+from fluxline.functions.numeric import number_or_null, round_half_away, rounded_mean
 
 # The measures the window report summarises.
 WINDOW_MEASURES = ["neutron_flux_pct", "pressure_mpa", "temp_hot_c", "radiation_usvh", "power_mwe"]
@@ -44,13 +44,12 @@ _EXTREMES = {
 
 
 def window_partials() -> list:
-    """Mergeable partial aggregates; means are kept as exact scaled sums and counts."""
+    """Mergeable aggregates of each window; nulls and NaN are left out."""
     parts = []
     for out, m in _MEANS.items():
-        parts.append(F.sum(scaled_long(F.col(m))).alias(f"_sum_{out}"))
-        parts.append(F.count(scaled_long(F.col(m))).alias(f"_cnt_{out}"))
+        parts.append(F.avg(number_or_null(F.col(m))).alias(f"_avg_{out}"))
     for out, (fn, m) in _EXTREMES.items():
-        parts.append(fn(finite_or_null(F.col(m))).alias(f"_ext_{out}"))
+        parts.append(fn(number_or_null(F.col(m))).alias(f"_ext_{out}"))
     parts.append(F.count("reactor_id").alias("events_count"))
     return parts
 
@@ -61,7 +60,7 @@ def finish_window_columns(spec: WindowSpec = WindowSpec()) -> list:
     for out in WINDOW_COLUMNS[3:-1]:
         places = spec.places[out]
         if out in _MEANS:
-            cols.append(rounded_mean(F.col(f"_sum_{out}"), F.col(f"_cnt_{out}"), places).alias(out))
+            cols.append(rounded_mean(F.col(f"_avg_{out}"), places).alias(out))
         else:
             cols.append(round_half_away(F.col(f"_ext_{out}"), places).alias(out))
     return cols
@@ -72,7 +71,7 @@ def window_stats(readings: DataFrame, spec: WindowSpec = WindowSpec(), dedup_key
 
     Windows are half-open and aligned to the epoch; a null unit is its own
     group with ``events_count`` 0.  Means, maxima and minima skip null and
-    NaN.  Means are exact decimal means rounded half away from zero.
+    NaN.  Means are rounded half away from zero.
 
     With ``dedup_keys`` the input may still hold repeated deliveries: they
     are dropped inside the same shuffle that groups the windows, since the

@@ -2,9 +2,10 @@
 
 Each job reads the topic as a stream (here a replay of the landed table,
 processing everything available and then stopping), writes to its own sink
-with its own checkpoint, and returns the sink's content.  Running a job
-again on the same checkpoint resumes where it stopped: messages already
-processed are neither re-read nor re-written.
+with its own checkpoint, and returns the sink's whole content.  Both lie under
+``root``, by default a new folder.  Running a job again with the same root
+resumes where it stopped: messages already processed are neither re-read nor
+re-written.
 """
 
 from __future__ import annotations
@@ -39,20 +40,21 @@ def decoded_stream(stream: DataFrame, measures=None, metadata=None) -> DataFrame
     return parse_feed(stream, measures=measures, metadata=metadata)
 
 
-def _run(stream: DataFrame, mode: str, name: str, sink_factory, spark: SparkSession, checkpoint: str | None = None):
-    folder = fresh_folder(spark, name)
-    sinks.run_available(stream, mode, checkpoint or f"{folder}/checkpoint", sink_factory(f"{folder}/out"))
+def _run(stream: DataFrame, mode: str, name: str, sink_factory, spark: SparkSession, root: str | None = None):
+    """Run into ``root``/out with its checkpoint beside it; a later call with the same root goes on from there."""
+    folder = root or fresh_folder(spark, name)
+    sinks.run_available(stream, mode, f"{folder}/checkpoint", sink_factory(f"{folder}/out"))
     return f"{folder}/out"
 
 
-def feed_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_decode_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Decode and flatten every distinct message, printing each micro-batch with its id.
 
     A value that is not a JSON object yields a row whose reading columns are null.
     """
     stream = distinct_stream(replay_table(spark, data_dir))
     flat = decoded_stream(stream, metadata=["timestamp", "reactor_id", "status"]).select(*FLAT_COLUMNS)
-    folder = fresh_folder(spark, "decoded")
+    folder = root or fresh_folder(spark, "decoded")
 
     def store(batch, batch_id):
         batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
@@ -61,13 +63,13 @@ def feed_decode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/out").select(*FLAT_COLUMNS)
 
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each topic message once, remembered across micro-batches and restarts."""
-    out = _run(distinct_stream(replay_table(spark, data_dir)), "append", "dedup", sinks.parquet_sink, spark)
+    out = _run(distinct_stream(replay_table(spark, data_dir)), "append", "dedup", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out)
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Malformed messages routed to a quarantine sink; readable ones go on elsewhere."""
     stream = distinct_stream(replay_table(spark, data_dir))
     parsed = parse_feed(
@@ -78,7 +80,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "broker_ts",
         F.col("msg_key").cast("string").alias("msg_key"), F.col("msg_value").cast("string").alias("raw_value"),
     )
-    out = _run(rejects, "append", "quarantine-stream", sinks.parquet_sink, spark)
+    out = _run(rejects, "append", "quarantine-stream", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out)
 
 
@@ -97,24 +99,19 @@ def window_aggregates(stream: DataFrame, spec: WindowSpec = WindowSpec()) -> Dat
     )
 
 
-def window_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_report_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Window aggregates kept current, the whole table re-emitted each trigger (late rows counted)."""
     stream = distinct_stream(replay_table(spark, data_dir))
-    out = _run(window_aggregates(stream), "complete", "windows", sinks.latest_table_sink, spark)
+    out = _run(window_aggregates(stream), "complete", "windows", sinks.latest_table_sink, spark, root)
     return spark.read.parquet(out).select(*WINDOW_COLUMNS)
 
 
-def window_stats_late_drop(spark: SparkSession, data_dir: str, mode: str = "append") -> DataFrame:
+def window_stats_late_drop(spark: SparkSession, data_dir: str, mode: str = "append", root: str | None = None) -> DataFrame:
     """Window aggregates in append (or update) mode: rows behind the watermark are dropped."""
-    stream = distinct_stream(replay_table(spark, data_dir))
-    out = _run(window_aggregates(stream), mode, "windows-final", sinks.parquet_sink if mode == "append" else
-               (lambda p: sinks.batch_table_sink(p, mode="overwrite")), spark)
-    try:
-        return spark.read.parquet(out).select(*WINDOW_COLUMNS)
-    except Exception as exc:  # no window closed yet, so nothing was written
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-        return spark.createDataFrame([], window_aggregates(replay_table(spark, data_dir)).schema)
+    windows = window_aggregates(distinct_stream(replay_table(spark, data_dir)))
+    sink = sinks.parquet_sink if mode == "append" else sinks.batch_table_sink
+    out = _run(windows, mode, "windows-final", sink, spark, root)
+    return spark.read.schema(windows.schema).parquet(out).select(*WINDOW_COLUMNS)
 
 
 def merge_window_rows(table_path: str):
@@ -141,10 +138,10 @@ def merge_window_rows(table_path: str):
     return merge
 
 
-def window_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_stats_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep a stored window table current by merging each micro-batch's updated windows."""
     stream = distinct_stream(replay_table(spark, data_dir))
-    folder = fresh_folder(spark, "window-table")
+    folder = root or fresh_folder(spark, "window-table")
     table = f"{folder}/table"
     sinks.run_available(
         window_aggregates(stream), "update", f"{folder}/checkpoint", lambda w: w.foreachBatch(merge_window_rows(table))
@@ -169,16 +166,16 @@ def scored_stream(stream: DataFrame, rules) -> DataFrame:
     return score_events(readings, rules).withColumn("received_at", F.current_timestamp())
 
 
-def stream_score_append(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+def stream_score_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the stream and append each result to the history once, also across restarts."""
     scored = scored_stream(replay_table(spark, data_dir), load_rules(spark, data_dir)).select(*HISTORY_COLUMNS)
-    out = _run(scored, "append", "history", sinks.parquet_sink, spark, checkpoint)
+    out = _run(scored, "append", "history", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out).select(*HISTORY_COLUMNS)
 
 
-def score_feed_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feed_to_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score every decoded reading and append it to the append-only score history."""
-    return stream_score_append(spark, data_dir)
+    return stream_score_append(spark, data_dir, root)
 
 
 def running_stats(scored: DataFrame, rules) -> DataFrame:
@@ -196,11 +193,11 @@ def running_stats(scored: DataFrame, rules) -> DataFrame:
     )
 
 
-def running_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Totals, level counts, score extremes and per-rule counts, in complete mode."""
     rules = load_rules(spark, data_dir)
     stats = running_stats(scored_stream(replay_table(spark, data_dir), rules), rules)
-    out = _run(stats, "complete", "running-stats", sinks.latest_table_sink, spark)
+    out = _run(stats, "complete", "running-stats", sinks.latest_table_sink, spark, root)
     return spark.read.parquet(out).select(
         F.coalesce("total_events", F.lit(0)).alias("total_events"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in ("low", "medium", "high", "critical", "sum_score")],
@@ -218,14 +215,14 @@ def controller_stream_readings(stream: DataFrame) -> DataFrame:
     return readings.filter(cond).select("reactor_id", "kafka_partition", "kafka_offset", "broker_ts", "ts_epoch", *CONTROLLER_MEASURES)
 
 
-def stream_safety_controller(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+def stream_safety_controller(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the controller per unit over the stream, writing one command record per change."""
     changes = run_controller(controller_stream_readings(replay_table(spark, data_dir)), SafetyPolicy())
-    out = _run(changes, "append", "commands", sinks.parquet_sink, spark, checkpoint)
+    out = _run(changes, "append", "commands", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out)
 
 
-def stream_trend_alerts(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+def stream_trend_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run the whole trend analyser per unit over the stream, carrying its state across batches."""
     stream = distinct_stream(replay_table(spark, data_dir))
     readings = decoded_stream(stream, measures=["pressure_mpa", "temp_hot_c"], metadata=["timestamp", "reactor_id"])
@@ -235,7 +232,7 @@ def stream_trend_alerts(spark: SparkSession, data_dir: str, checkpoint: str | No
     readings = readings.filter(cond).select(
         "reactor_id", "kafka_partition", "kafka_offset", "broker_ts", "ts_epoch", "pressure_mpa", "temp_hot_c"
     )
-    out = _run(run_trend(readings, TrendLimits()), "append", "trend-alerts", sinks.parquet_sink, spark, checkpoint)
+    out = _run(run_trend(readings, TrendLimits()), "append", "trend-alerts", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out)
 
 
@@ -261,7 +258,7 @@ def multi_output_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{folder}/history").select(*HISTORY_COLUMNS)
 
 
-def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Encode decoded readings as keyed messages and publish them.
 
     With a broker, :func:`fluxline.streaming.source.write_topic` sends them to
@@ -274,5 +271,5 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"),
         "kafka_partition", "kafka_offset",
     )
-    out = _run(encoded, "append", "published", sinks.parquet_sink, spark)
+    out = _run(encoded, "append", "published", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out)

@@ -39,6 +39,12 @@ def read_topic(
     )
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(found).isDirectory()
+
+
 def replay_table(
     spark: SparkSession,
     data_dir: str,
@@ -47,23 +53,20 @@ def replay_table(
 ) -> DataFrame:
     """Stream the Parquet files of a landed table, in file order, as a topic replay.
 
-    The schema is the stored table's own; nothing is inferred from the data.
+    The table may be one file or a folder of files.  The schema is the stored
+    table's own; nothing is inferred from the data.
     """
-    schema = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}.parquet")
+    path = f"{data_dir}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if is_folder(spark, path):
+        data_dir = path
+    else:
+        reader = reader.option("pathGlobFilter", f"{table}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
 
 
-def replay_folder(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream every Parquet file of a folder (one file per micro-batch by default)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def write_topic(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
     """Publish ``msg_key``/``msg_value`` rows to a topic, as a batch or as a stream."""
     out = df.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))

@@ -24,22 +24,11 @@ def test_stream_trend_equals_table(spark, medium_tables):
 
 
 def test_score_history_restart_does_not_append_twice(spark, small_tables):
-    checkpoint = fresh_folder(spark, "restart-test") + "/ckpt"
-    first = streams.stream_score_append(spark, small_tables, checkpoint=checkpoint).count()
-    assert first > 0
-    # Same checkpoint, new sink folder: nothing left to process.
-    second = streams.scored_stream(
-        streams.replay_table(spark, small_tables), streams.load_rules(spark, small_tables)
-    )
-    folder = fresh_folder(spark, "restart-out")
-    from fluxline.streaming import sinks
-
-    sinks.run_available(second.select(*streams.HISTORY_COLUMNS), "append", checkpoint, sinks.parquet_sink(folder))
-    try:
-        again = spark.read.parquet(folder).count()
-    except Exception:
-        again = 0
-    assert again == 0
+    root = fresh_folder(spark, "restart-test")
+    first = streams.stream_score_append(spark, small_tables, root=root).collect()
+    assert first
+    again = streams.stream_score_append(spark, small_tables, root=root).collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
 
 
 def test_stream_dedup_equals_batch_dedup(spark, small_tables):
