@@ -1,9 +1,7 @@
-"""JSON parsing with a fixed schema and a test for "is this text a JSON object"."""
+"""Strict JSON parsing with a fixed schema."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,24 +15,40 @@ def parse_with_flag(text: Column, schema: StructType) -> Column:
     """Parse ``text`` with a fixed schema, adding the corrupt-record field.
 
     Fields of the wrong JSON type become null while the rest of the record
-    survives; ``NaN`` stays a floating-point NaN.
+    survives; ``NaN`` stays a floating-point NaN.  Declare text fields as
+    VARIANT and read them with :func:`text_or_null`: a string field would also
+    take numbers and objects.
     """
     flagged = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType())])
-    return F.from_json(text, flagged, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    return F.from_json(
+        text, flagged, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    )
 
 
-def is_json_object(parsed: Column, text: Column, fields: list[str]) -> Column:
-    """True when ``text`` is a JSON object, judged from the flagged parse.
+def is_json_object(parsed: Column, text: Column) -> Column:
+    """True when ``text`` is one whole JSON object in valid UTF-8, judged from the flagged parse.
 
-    A clean parse is an object.  A flagged parse with any top-level field
-    present is an object with a badly typed member.  Only the remaining rare
-    case (flagged, nothing present) is settled by a second, key-only parse,
-    which ``when`` evaluates lazily.
+    A clean parse is an object.  A flagged one has a badly typed member or is
+    broken somewhere; a second parse that takes members of any type tells
+    which, and ``when`` runs it for these rare rows only.  The parser ignores
+    what follows the object, so the text must also end with its brace.
     """
-    clean = parsed[CORRUPT_FIELD].isNull()
-    present = reduce(lambda a, b: a | b, [parsed[f].isNotNull() for f in fields], F.lit(False))
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(clean | present, F.lit(True))
-        .otherwise(F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False)))
-    )
+    any_members = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"})
+    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}") & F.is_valid_utf8(text)
+    whole = F.when(parsed.isNull(), F.lit(False)).when(parsed[CORRUPT_FIELD].isNull(), F.lit(True)).otherwise(any_members.isNotNull())
+    return F.coalesce(closed & whole, F.lit(False))
+
+
+def text_or_null(field: Column) -> Column:
+    """The text of a VARIANT field; null when it holds anything but a JSON string."""
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
+
+
+def number_as_sent(value: Column, text: Column, name: str) -> Column:
+    """A parsed double, or null where ``text`` has it in quotes.
+
+    The parser reads the strings "NaN" and "Infinity" as numbers, so only such
+    values are looked up in the text.
+    """
+    special = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(~(special & text.rlike(f'"{name}"\\s*:\\s*"')), value)

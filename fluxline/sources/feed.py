@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
-    StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
-from fluxline.functions.json import is_json_object, parse_with_flag
+from fluxline.functions.json import is_json_object, number_as_sent, parse_with_flag, text_or_null
 from fluxline.functions.time import epoch_to_second
 
 # Identity of one topic message.
@@ -31,9 +31,9 @@ ARRIVAL_ORDER = ["broker_ts", "kafka_partition", "kafka_offset"]
 READING_GROUPS = {
     "metadata": [
         ("timestamp", DoubleType()),
-        ("sensor_group", StringType()),
-        ("reactor_id", StringType()),
-        ("status", StringType()),
+        ("sensor_group", VariantType()),
+        ("reactor_id", VariantType()),
+        ("status", VariantType()),
     ],
     "core": [
         ("neutron_flux_pct", DoubleType()),
@@ -155,16 +155,17 @@ def parse_feed(
     meta_fields = {f.name for f in schema["metadata"].dataType.fields} if "metadata" in groups else set()
     cols: list[Column] = [F.col(c) for c in carried]
     text = F.col("msg_value").cast("string")
-    cols.append(is_json_object(F.col("_msg"), text, groups).alias("is_object"))
+    cols.append(is_json_object(F.col("_msg"), text).alias("is_object"))
     if "timestamp" in meta_fields:
-        ts = F.col("_msg.metadata.timestamp")
+        ts = number_as_sent(F.col("_msg.metadata.timestamp"), text, "timestamp")
         cols += [ts.alias("ts_epoch"), epoch_to_second(ts).alias("event_time")]
     for name in ("reactor_id", "status", "sensor_group"):
         if name in meta_fields:
-            cols.append(F.col(f"_msg.metadata.{name}").alias(name))
+            cols.append(text_or_null(F.col(f"_msg.metadata.{name}")).alias(name))
     wanted = MEASURES if measures is None else [m for m in MEASURES if m in set(measures)]
     for m in wanted:
-        cols.append(F.col(f"_msg.{MEASURE_GROUP[m]}.{m}").alias(m))
+        value = F.col(f"_msg.{MEASURE_GROUP[m]}.{m}")
+        cols.append((value if MEASURE_TYPES[m] == IntegerType() else number_as_sent(value, text, m)).alias(m))
     return staged.select(*cols)
 
 
