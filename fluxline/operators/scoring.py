@@ -81,6 +81,10 @@ class RuleSet:
                 seen.append(r.measure)
         return seen
 
+    def default_of(self, measure: str) -> float | None:
+        """The nominal value of a measure, as its first rule states it."""
+        return next(r.default_value for r in self.rules if r.measure == measure)
+
     def flags(self, measure_col=F.col) -> list[Column]:
         """One boolean column per rule, in rule order."""
         return [r.fires(measure_col(r.measure)) for r in self.rules]
@@ -130,16 +134,40 @@ def score_events(df: DataFrame, rules: RuleSet, with_details: bool = False) -> D
     return scored.withColumn("is_alert", F.col("risk_level").isin(*ALERT_LEVELS))
 
 
-def fill_defaults(df: DataFrame, rules: RuleSet, unit_col: str = "reactor_id") -> DataFrame:
-    """Replace a missing measure by its nominal default, and a missing unit by 'UNKNOWN'."""
-    defaults = {}
+def fill_defaults(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Replace missing measures (null or NaN) by their nominal defaults.
+
+    Adds ``defaulted``: the measures that took their default, in rule order.
+    """
+    missing = {m: F.col(m).isNull() | F.isnan(m) for m in rules.measures}
+    values = {m: F.when(missing[m], F.lit(rules.default_of(m))).otherwise(F.col(m)) for m in rules.measures}
+    return df.withColumns({
+        **values,
+        "defaulted": F.array_compact(F.array(*[F.when(missing[m], F.lit(m)) for m in rules.measures]).cast("array<string>")),
+    })
+
+
+def rule_impact(scored: DataFrame, rules: RuleSet) -> DataFrame:
+    """Per rule: readings where it fired, and how many of them owe their level or alert to it alone.
+
+    All counts come from one pass with partial aggregation; the single row of
+    results is then turned into one row per rule.
+    """
+    def rank(score: Column) -> Column:
+        return sum((F.when(score > c, 1).otherwise(0) for c in RISK_LEVEL_CEILINGS), F.lit(0))
+
+    counts = []
     for r in rules.rules:
-        if r.default_value is not None and r.measure not in defaults:
-            defaults[r.measure] = r.default_value
-    cols = {m: F.coalesce(F.col(m), F.lit(float(v))) for m, v in defaults.items() if m in df.columns}
-    if unit_col in df.columns:
-        cols[unit_col] = F.coalesce(F.col(unit_col), F.lit("UNKNOWN"))
-    return df.withColumns(cols)
+        fired = F.array_contains("triggered_rules", r.rule_id)
+        without = F.col("score") - r.points
+        counts.append(F.struct(
+            F.lit(r.rule_id).alias("rule_id"),
+            F.count_if(fired).alias("fired"),
+            F.count_if(fired & (rank(without) < rank(F.col("score")))).alias("level_drops"),
+            F.count_if(fired & F.col("is_alert") & ~risk_level(without).isin(*ALERT_LEVELS)).alias("alert_drops"),
+            F.count_if(fired & (F.size("triggered_rules") == 1)).alias("fired_alone"),
+        ))
+    return scored.agg(F.array(*counts).alias("_rules")).select(F.inline("_rules"))
 
 
 def rule_fired_counts(rules: RuleSet) -> list[Column]:

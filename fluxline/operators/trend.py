@@ -216,3 +216,27 @@ def breach_episodes(sloped: DataFrame) -> DataFrame:
         "max_pressure",
         "max_temp",
     )
+
+
+def next_breach(alerts: DataFrame, readings: DataFrame, lim: TrendLimits = TrendLimits(), slice_seconds: float = 600.0) -> DataFrame:
+    """Add ``actual_s``: seconds from a forecast alert to the next reading, by event time, that reaches its limit.
+
+    Null when no reading does so within the forecast's horizon.  Alerts and
+    readings at a limit are merged per unit and limit and scanned from the
+    newest to the oldest event time, so that the latest reading seen is the
+    next one after the alert.  At equal times alerts come first.
+    """
+    p, t = F.col("pressure_mpa"), F.col("temp_hot_c")
+    reached = F.array_compact(F.array(
+        F.when(p <= lim.pressure_low, lim.pressure_low), F.when(p >= lim.pressure_high, lim.pressure_high),
+        F.when(t >= lim.temp_high, lim.temp_high),
+    ))
+    hits = readings.select("reactor_id", F.explode(reached).alias("limit_value"), (-F.col("ts_epoch")).alias("_back"), F.lit(1).alias("_hit"))
+    asked = alerts.withColumns({"_back": -F.col("ts_epoch"), "_hit": F.lit(0)})
+    merged = add_time_slice(asked.unionByName(hits, allowMissingColumns=True), "_back", slice_seconds, is_timestamp=False)
+    seen = running(
+        merged, ["reactor_id", "limit_value"], ["_back", "_hit"], {"_next": ("max", F.when(F.col("_hit") == 1, F.col("_back")))}
+    )
+    after = -F.col("_next") - F.col("ts_epoch")
+    horizon = F.when(F.col("kind") == "RAPID", lim.rapid_horizon_s).otherwise(lim.creeping_horizon_s)
+    return seen.filter("_hit = 0").withColumn("actual_s", F.when(after <= horizon, after)).select(*alerts.columns, "actual_s")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fluxline.config import RISK_LEVELS
 from fluxline.plans.sql_parts import FEED_READINGS, LEVELS, scored as scored_sql
-from fluxline.operators.scoring import RuleSet, load_rules, score_events
+from fluxline.operators.scoring import RuleSet, load_rules, rule_impact as impact_of_rules, score_events
 from fluxline.operators.summaries import level_rows, top_k
 from fluxline.operators.ordered import add_time_slice, number_rows
 from fluxline.sources.feed import ARRIVAL_ORDER, MESSAGE_ID, distinct_messages, parse_feed, read_feed
@@ -57,6 +57,23 @@ def feed_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Per rule: readings that owe their level, or their alert, to that rule alone (DuckDB).
+RULE_IMPACT_SQL = f"""
+WITH {FEED_READINGS},
+{scored_sql("readings", ["kafka_partition", "kafka_offset"])},
+hits AS (
+  SELECT f.rule_id, s.score, s.score - f.points AS rest,
+         count(*) OVER (PARTITION BY f.kafka_partition, f.kafka_offset) AS together
+  FROM fired f JOIN scored s USING (kafka_partition, kafka_offset)
+)
+SELECT r.rule_id, count(h.score) AS fired,
+       count(*) FILTER (WHERE (rest <= 20 AND score > 20) OR (rest <= 40 AND score > 40) OR (rest <= 70 AND score > 70)) AS level_drops,
+       count(*) FILTER (WHERE score > 40 AND rest <= 40) AS alert_drops,
+       count(*) FILTER (WHERE together = 1) AS fired_alone
+FROM risk_rules r LEFT JOIN hits h USING (rule_id) GROUP BY r.rule_id
+"""
+
+
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score history rows for every distinct readable message of the feed."""
     scored = scored_feed(read_feed(spark, data_dir), load_rules(spark, data_dir))
@@ -207,3 +224,9 @@ SELECT coalesce(r.unit, 'UNKNOWN') AS reactor_id, f.rule_id, CAST(count(*) AS BI
 FROM fired f JOIN readings r USING (kafka_partition, kafka_offset)
 GROUP BY 1, 2
 """
+
+
+def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per risk rule, how many readings owe their level, or their alert, to it alone; helps to tune points."""
+    rules = load_rules(spark, data_dir)
+    return impact_of_rules(scored_feed(read_feed(spark, data_dir), rules, metadata=[], history=False), rules)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fluxline.config import TrendLimits
 from fluxline.operators import trend as tr
-from fluxline.operators.ordered import SLICE, add_time_slice
+from fluxline.operators.ordered import SLICE, add_time_slice, number_rows
 from fluxline.operators.throttle import throttle
 from fluxline.plans.sql_parts import FEED_READINGS
+from fluxline.session import checkpoint_root
 from fluxline.sources.feed import ARRIVAL_ORDER, read_feed
 
 LIMITS = TrendLimits()
@@ -250,8 +251,6 @@ def all_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     The sloped readings are computed once and checkpointed, since breach,
     forecast, recovery and zone-entry alerts all derive from them.
     """
-    from fluxline.session import checkpoint_root
-
     checkpoint_root(spark)
     sloped = _sloped(spark, data_dir).checkpoint()
     elig = tr.eligible_with_direction(sloped, LIMITS)
@@ -293,3 +292,46 @@ def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts_epoch").alias("first_epoch"),
         F.max("ts_epoch").alias("last_epoch"),
     )
+
+
+def unit_throttle_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit and alert channel: candidates, emitted and suppressed alerts, and the longest quiet gap."""
+    checkpoint_root(spark)
+    sloped = _sloped(spark, data_dir).checkpoint()
+    elig = tr.eligible_with_direction(sloped, LIMITS)
+    marked = sloped.withColumn("breaches", tr.breaches(F.col("pressure_mpa"), F.col("temp_hot_c"), LIMITS))
+    recovery = F.when(F.col("signal") == "pressure", "PRESS_OK").otherwise("TEMP_OK").alias("channel")
+    warning = F.when(F.col("channel") == "pressure", "PRESS_WARN").otherwise("TEMP_WARN").alias("channel")
+    breach = F.lit("BREACH_ALERT").alias("channel")
+    unite = lambda parts: reduce(DataFrame.unionByName, parts)
+    candidates = unite([
+        marked.filter(F.size("breaches") > 0).select("reactor_id", breach),
+        tr.pressure_forecasts(elig, LIMITS).select("reactor_id", F.lit("PRESS_WARN").alias("channel")),
+        tr.temperature_forecasts(elig, LIMITS).select("reactor_id", F.lit("TEMP_WARN").alias("channel")),
+        tr.recovery_candidates(elig).select("reactor_id", recovery),
+    ]).groupBy("reactor_id", "channel").agg(F.count("*").alias("candidates"))
+    place = ["reactor_id", *ARRIVAL_ORDER, "ts_epoch"]
+    alerts = unite([
+        _breach_alerts(sloped).select(*place, breach),
+        _forecast_alerts(elig).select(*place, warning),
+        _recovery_alerts(elig).select(*place, recovery),
+    ])
+    key = ["reactor_id", "channel"]
+    numbered = number_rows(add_time_slice(alerts, "broker_ts", 3600.0), key, ARRIVAL_ORDER, lag_cols=["ts_epoch"], lags=(1,))
+    emitted = numbered.groupBy(key).agg(
+        F.count("*").alias("emitted"), F.max(F.col("ts_epoch") - F.col("ts_epoch_lag1")).alias("longest_gap_s")
+    )
+    return candidates.join(emitted, key).select(
+        *key, "candidates", "emitted", (F.col("candidates") - F.col("emitted")).alias("suppressed"), "longest_gap_s"
+    )
+
+
+def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each forecast alert with whether, and after how long, its limit was reached within its horizon."""
+    checkpoint_root(spark)
+    sloped = _sloped(spark, data_dir).checkpoint()
+    found = tr.next_breach(_forecast_alerts(tr.eligible_with_direction(sloped, LIMITS)), sloped, LIMITS)
+    return found.select(
+        "kafka_partition", "kafka_offset", "channel", "reactor_id", "kind", "limit_value", "eta_s", "actual_s",
+        F.col("actual_s").isNotNull().alias("came_true"),
+    )
