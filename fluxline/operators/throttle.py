@@ -14,8 +14,9 @@ inherits is found without ever scanning a channel in one task:
    "record" candidate (later than every earlier one in the slice), and only
    records that the incoming clock can still reach matter: those whose
    predecessors all lie below ``G + interval``, where ``G`` is the latest
-   candidate time of the channel's earlier slices.  For each such record the
-   slice is scanned once with the emission forced there.
+   candidate time of the channel's earlier slices.  Later emissions are
+   records too, so one pass from the last record to the first gives the end
+   clock for each.
 2. Per channel, fold the small one-row-per-slice summaries in slice order
    to get every slice's true incoming clock.
 3. Per slice, scan once more with the true incoming clock and keep the
@@ -37,37 +38,34 @@ from fluxline.operators.ordered import SLICE, add_time_slice
 from fluxline.session import checkpoint_root, ship_library
 
 
-def _scan(ts: np.ndarray, gap: float, clock, start: int = 0):
-    """Sequential throttle over ``ts[start:]`` from ``clock``; returns flags and end clock."""
-    emit = np.zeros(len(ts), dtype=bool)
-    last = clock
-    for i in range(start, len(ts)):
-        if last is None or ts[i] - last >= gap:
-            emit[i] = True
-            last = float(ts[i])
-    return emit, last
+def _records(ts: np.ndarray) -> np.ndarray:
+    """Positions of candidates later than all before them; no other candidate can be emitted in a slice."""
+    top = np.maximum.accumulate(ts)
+    return np.flatnonzero(np.append(True, top[1:] > top[:-1]))
+
+
+def _next_emission(times: np.ndarray, clock: np.ndarray, gap: float) -> np.ndarray:
+    """For each clock, the first of the rising ``times`` at least ``gap`` after it (their number if none)."""
+    found = np.searchsorted(times, clock + gap)
+    # The sum may round differently from the difference, which decides.
+    found -= (found > 0) & (times[found - 1] - clock >= gap)
+    last = len(times) - 1
+    return found + ((found <= last) & (times[np.minimum(found, last)] - clock < gap))
 
 
 def _summariser(keys: list[str], order: list[str], ts_col: str, interval_col: str):
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        ts = pdf[ts_col].to_numpy(dtype=float)
-        gap = float(pdf[interval_col].iloc[0])
-        reach = pdf["_reach"].iloc[0]
-        reach = None if pd.isna(reach) else float(reach) + gap
-        rec_ts, rec_end = [], []
-        highest = None
-        for j in range(len(ts)):
-            if highest is not None and ts[j] <= highest:
-                continue
-            if rec_ts and (reach is None or highest >= reach):
-                break
-            _, end = _scan(ts, gap, float(ts[j]), start=j + 1)
-            rec_ts.append(float(ts[j]))
-            rec_end.append(end)
-            highest = float(ts[j])
+        ts = pdf.sort_values(order, kind="mergesort")[ts_col].to_numpy(dtype=float)
+        gap, reach = float(pdf[interval_col].iloc[0]), pdf["_reach"].iloc[0]
+        times = ts[_records(ts)]
+        end = times.copy()
+        following = _next_emission(times, times, gap)
+        for i in reversed(np.flatnonzero(following < len(times))):
+            end[i] = end[following[i]]
+        # The first record, and those that an incoming clock can hold back all earlier ones of.
+        kept = 1 if pd.isna(reach) else 1 + np.searchsorted(times[:-1], float(reach) + gap, side="right")
         row = {k: pdf[k].iloc[0] for k in keys}
-        row.update({SLICE: pdf[SLICE].iloc[0], "_gap": gap, "_rec_ts": rec_ts, "_rec_end": rec_end})
+        row.update({SLICE: pdf[SLICE].iloc[0], "_gap": gap, "_rec_ts": times[:kept].tolist(), "_rec_end": end[:kept].tolist()})
         return pd.DataFrame([row])
 
     return summarise
@@ -93,9 +91,15 @@ def _folder(keys: list[str]):
 def _scanner(order: list[str], ts_col: str, interval_col: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort")
-        incoming = pdf["_in"].iloc[0]
-        clock = None if pd.isna(incoming) else float(incoming)
-        emit, _ = _scan(pdf[ts_col].to_numpy(dtype=float), float(pdf[interval_col].iloc[0]), clock)
+        incoming, gap = pdf["_in"].iloc[0], float(pdf[interval_col].iloc[0])
+        ts, emit = pdf[ts_col].to_numpy(dtype=float), np.zeros(len(pdf), dtype=bool)
+        places = _records(ts)
+        times = ts[places]
+        following = _next_emission(times, times, gap)
+        at = 0 if pd.isna(incoming) else _next_emission(times, np.array([float(incoming)]), gap)[0]
+        while at < len(times):
+            emit[places[at]] = True
+            at = following[at]
         pdf["_emit"] = emit
         return pdf
 
