@@ -4,15 +4,64 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Sequence
 
-import numpy as np
-
 from fluxline.llm.shared import worker_cache
 
 CHUNK = re.compile(r"\s*\S+|\s+")
 # White space to Python but not to the tokenizers' patterns: such texts are encoded whole.
 SEPARATORS = re.compile("[\x1c-\x1f]")
+# A word of Latin letters alone, which no tokenizer pattern splits.
+LATIN_WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+")
+
+
+def byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: its own if visible, else the next free one."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [x for x in range(0x100) if x not in visible]
+    return {x: chr(x) for x in visible} | {x: chr(0x100 + i) for i, x in enumerate(hidden)}
+
+
+class WordIds(dict):
+    """Token ids by word, as little-endian unsigned 32-bit integers; a missing word is encoded when asked for."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = byte_letters()
+        # Without a normalizer, a plain word goes to the merges as it is.
+        self.plain = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        self.earlier: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        if self.plain and LATIN_WORD.fullmatch(text):
+            ids = [x.id for x in self.merge(text.encode().decode("latin-1").translate(self.letters))]
+        else:
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self.earlier.get(chunk)
+        if ids is None:
+            word = chunk.rstrip(".,")
+            # In lower case, İ ends in a mark that would join the full stop.
+            if word != chunk and word[-1:].isalpha() and word[-1] < "ɐ" and word[-1] != "İ":
+                ids = self[word] + self[chunk[len(word):]]
+            else:
+                ids = self.encode(chunk)
+        self[chunk] = ids
+        return ids
+
+    def forget(self) -> None:
+        """Keep the words as the earlier ones, in place of those kept so far."""
+        self.earlier = dict(self)
+        self.clear()
 
 
 class TextEncoder:
@@ -21,44 +70,23 @@ class TextEncoder:
     The tokenizers used here split a text at every start of white space
     before they merge characters.  A text's ids are therefore the ids of its
     words (each with the white space before it) in order, and those of a
-    repeated word come from a dictionary.
+    repeated word come from a dictionary.  It holds about twice ``keep`` words,
+    and those in use outlast the others.
     """
 
-    def __init__(self, path: str, keep: int = 500_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, keep: int = 250_000):
         self.keep = keep
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: Sequence[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def _learn(self, chunks: set[str]) -> None:
-        """Add the ids of new chunks; full stops and commas after a word are looked up apart."""
-        ends = {}
-        for chunk in chunks:
-            word = chunk.rstrip(".,")
-            if word != chunk and word[-1:].isalpha() and word[-1] < "ɐ":
-                ends[chunk] = word, chunk[len(word):]
-        new = list((chunks - ends.keys()).union(*ends.values()) - self.known.keys())
-        self.known.update(zip(new, self._encode(new)))
-        for chunk, (word, end) in ends.items():
-            self.known[chunk] = self.known[word] + self.known[end]
+        self.known = WordIds(path)
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [[] if not x or SEPARATORS.search(x) else CHUNK.findall(x) for x in texts]
         if len(self.known) > self.keep:
-            self.known.clear()
-        self._learn(set().union(*split) - self.known.keys())
-        found = [b"".join(map(self.known.__getitem__, x)) for x in split]
-        for i, text in enumerate(texts):
-            if text and not split[i]:
-                found[i] = self._encode([text])[0]
-        return found
+            self.known.forget()
+        ids_of = self.known.__getitem__
+        return [
+            b"" if not x else self.known.encode(x) if SEPARATORS.search(x) else b"".join(map(ids_of, CHUNK.findall(x)))
+            for x in texts
+        ]
 
 
 def encoder(path: str) -> TextEncoder:

@@ -12,6 +12,7 @@ import zstandard
 from fluxline.llm.binary import SEEKABLE_END, read_token_files, with_starts, write_token_files
 from fluxline.llm.packing import binary_lengths, pack_documents, packed_documents
 from fluxline.llm.binary import tokenized_documents
+from fluxline.llm.tokens import TextEncoder
 from fluxline.session import fresh_folder
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -29,6 +30,17 @@ def tokenizer(request) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
 
 
+def test_words_are_encoded_as_in_their_text(tokenizer):
+    texts = [
+        "", "a", "\n", " a\n\n b, c", "it's, we've. ,. .,", "naïve² ªº µ ŉ Ǆ", "Aİ, B. İİ.", "русский, 日本語 テキスト.",
+        "e\u0301te\u0301. \u0301a", "soft\u00adhyphen\u00a0space\u2003wide", "a.b,c ,a .b", "x" * 3000 + " yÿ", None,
+    ]
+    encoder = TextEncoder(tokenizer, keep=5)
+    for _ in range(3):
+        assert [x + b"\7\0\0\0" for x in encoder.encode(texts)] == expected_ids(tokenizer, texts, 7)
+        assert len(encoder.known.earlier) < 60
+
+
 def test_lengths_are_powers_of_two():
     assert binary_lengths(2600, 2048) == [2048, 512, 32, 8]
     for total in range(1, 300):
