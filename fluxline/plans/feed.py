@@ -9,7 +9,7 @@ from fluxline.functions.time import epoch_to_second
 from fluxline.operators import quality as ql
 from fluxline.plans.sql_parts import FEED_READINGS
 from fluxline.operators.windows import WINDOW_MEASURES, window_stats as window_aggregate
-from fluxline.session import fresh_folder
+from fluxline.session import fresh_folder, path_exists
 from fluxline.sources import feed as fd
 from fluxline.sources.encode import encode_readings as encode
 from fluxline.sources.feed import MESSAGE_ID, feed_readings, read_feed
@@ -172,33 +172,32 @@ def window_stats(spark: SparkSession, data_dir: str, duration: str = "30 seconds
     return window_aggregate(parsed, WindowSpec(duration=duration), dedup_keys=MESSAGE_ID)
 
 
-def merge_readings(spark: SparkSession, new_rows: DataFrame, table_path: str) -> int:
-    """Insert readings whose (partition, offset) key is not yet in the table; return rows added.
+def merge_readings(spark: SparkSession, new_rows: DataFrame, table_path: str) -> None:
+    """Insert readings whose (partition, offset) key is not yet in the table.
 
-    Merging a message already present leaves its row unchanged, so replays
-    and re-runs over overlapping input never duplicate or lose a reading.
+    ``new_rows`` hold each message once, as :func:`decode_messages` gives them.
+    Merging a message already present leaves its row unchanged, so replays,
+    re-runs over overlapping input and a repeated half-finished merge never
+    duplicate or lose a reading.  The table is divided by the day of arrival,
+    which is the same for every copy of a message, and a merge reads only the
+    days of its new rows.
     """
-    from fluxline.sources.feed import distinct_messages
-
-    keys = ["kafka_partition", "kafka_offset"]
-    fresh = distinct_messages(new_rows)
-    try:
-        existing = spark.read.parquet(table_path).select(*keys)
-        fresh = fresh.join(existing, on=keys, how="left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-    staged = fresh.cache()
-    added = staged.count()
-    staged.write.mode("append").parquet(table_path)
-    staged.unpersist()
-    return added
-
-
-def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the decoded feed into a keyed readings table twice; the re-run adds nothing."""
-    table = fresh_folder(spark, "readings")
+    staged = fresh_folder(spark, "new-readings")
+    dated = new_rows.withColumn("arrival_date", F.to_date("broker_ts"))
+    dated.write.parquet(staged)
+    fresh = spark.read.schema(dated.schema).parquet(staged)
+    if path_exists(spark, table_path):
+        day = F.col("arrival_date")
+        days = [r.arrival_date for r in fresh.select(day).distinct().collect()]
+        stored = spark.read.schema(dated.schema).parquet(table_path).filter(day.isin(days) | day.isNull())
+        keys = ["kafka_partition", "kafka_offset"]
+        fresh = fresh.join(stored.select(*keys), on=keys, how="left_anti")
+    fresh.write.mode("append").partitionBy("arrival_date").parquet(table_path)
+
+
+def readings_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the decoded feed into a keyed readings table, by default a new one, and return its content."""
+    table = table or fresh_folder(spark, "readings")
     decoded = fd.decode_messages(read_feed(spark, data_dir))
     merge_readings(spark, decoded, table)
-    merge_readings(spark, decoded, table)
-    return spark.read.parquet(table).select(*fd.FLAT_COLUMNS)
+    return spark.read.schema(decoded.schema).parquet(table).select(*fd.FLAT_COLUMNS)

@@ -6,17 +6,23 @@ with its own checkpoint, and returns the sink's whole content.  Both lie under
 ``root``, by default a new folder.  Running a job again with the same root
 resumes where it stopped: messages already processed are neither re-read nor
 re-written.
+
+``files_per_batch`` bounds how many of the table's files a micro-batch takes.
+Jobs whose result follows the order of arrival take all files at once unless
+it is given; give it where files land in that order, as from a live topic.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from fluxline.config import SafetyPolicy, TrendLimits, WindowSpec
+from fluxline.operators.safety import CONTROLLER_MEASURES
 from fluxline.operators.scoring import load_rules, score_events
 from fluxline.operators.windows import WINDOW_COLUMNS, WINDOW_MEASURES, finish_window_columns, window_partials
-from fluxline.session import fresh_folder
+from fluxline.session import fresh_folder, path_exists
 from fluxline.sources.encode import encode_readings
 from fluxline.sources.feed import FLAT_COLUMNS, MESSAGE_ID, parse_feed
 from fluxline.streaming import sinks
@@ -24,6 +30,10 @@ from fluxline.streaming.source import replay_table
 from fluxline.streaming.stateful import run_controller, run_trend
 
 
+# Files in a micro-batch of the jobs that take messages in any order.
+FILES_PER_BATCH = 256
+
+
 def distinct_stream(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Pass each topic message once, whichever micro-batch a copy arrives in.
 
@@ -37,7 +47,12 @@ def distinct_stream(stream: DataFrame, within: str | None = None) -> DataFrame:
 
 
 def decoded_stream(stream: DataFrame, measures=None, metadata=None) -> DataFrame:
-    return parse_feed(stream, measures=measures, metadata=metadata)
+    """Each readable message once, decoded to the fields a job needs.
+
+    Copies of a message decode alike, so they are dropped after decoding:
+    only narrow rows are shuffled, never the raw messages.
+    """
+    return distinct_stream(parse_feed(stream, measures=measures, metadata=metadata).filter("is_object"))
 
 
 def _run(stream: DataFrame, mode: str, name: str, sink_factory, spark: SparkSession, root: str | None = None):
@@ -47,49 +62,45 @@ def _run(stream: DataFrame, mode: str, name: str, sink_factory, spark: SparkSess
     return f"{folder}/out"
 
 
-def feed_decode_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def feed_decode_stream(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Decode and flatten every distinct message, printing each micro-batch with its id.
 
     A value that is not a JSON object yields a row whose reading columns are null.
     """
-    stream = distinct_stream(replay_table(spark, data_dir))
-    flat = decoded_stream(stream, metadata=["timestamp", "reactor_id", "status"]).select(*FLAT_COLUMNS)
-    folder = root or fresh_folder(spark, "decoded")
-
-    def store(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{folder}/out/batch={batch_id}")
-
-    sinks.run_available(flat, "append", f"{folder}/checkpoint", sinks.show_batches_sink(20, store))
-    return spark.read.parquet(f"{folder}/out").select(*FLAT_COLUMNS)
+    parsed = parse_feed(replay_table(spark, data_dir, max_files_per_trigger=files_per_batch), metadata=["timestamp", "reactor_id", "status"])
+    out = _run(distinct_stream(parsed).select(*FLAT_COLUMNS), "append", "decoded", sinks.show_batches_sink, spark, root)
+    return spark.read.parquet(out).select(*FLAT_COLUMNS)
 
 
-def stream_feed_dedup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_feed_dedup(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each topic message once, remembered across micro-batches and restarts."""
-    out = _run(distinct_stream(replay_table(spark, data_dir)), "append", "dedup", sinks.parquet_sink, spark, root)
-    return spark.read.parquet(out)
+    messages = distinct_stream(replay_table(spark, data_dir, max_files_per_trigger=files_per_batch))
+    return spark.read.parquet(_run(messages, "append", "dedup", sinks.parquet_sink, spark, root))
 
 
-def stream_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_quarantine(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Malformed messages routed to a quarantine sink; readable ones go on elsewhere."""
-    stream = distinct_stream(replay_table(spark, data_dir))
     parsed = parse_feed(
-        stream, measures=[], metadata=[],
-        keep=["kafka_partition", "kafka_offset", "broker_ts", "msg_key", "msg_value"],
+        replay_table(spark, data_dir, max_files_per_trigger=files_per_batch), measures=[], metadata=[],
+        keep=[*MESSAGE_ID, "broker_ts", "msg_key", "msg_value"],
     )
-    rejects = parsed.filter(~F.col("is_object")).select(
+    rejects = distinct_stream(parsed.filter(~F.col("is_object"))).select(
         "kafka_partition", "kafka_offset", "broker_ts",
         F.col("msg_key").cast("string").alias("msg_key"), F.col("msg_value").cast("string").alias("raw_value"),
     )
-    out = _run(rejects, "append", "quarantine-stream", sinks.parquet_sink, spark, root)
-    return spark.read.parquet(out)
+    return spark.read.parquet(_run(rejects, "append", "quarantine-stream", sinks.parquet_sink, spark, root))
 
 
-def window_aggregates(stream: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """Streaming window aggregation with the lateness allowance declared on event time."""
-    readings = decoded_stream(stream, measures=WINDOW_MEASURES, metadata=["timestamp", "reactor_id"])
-    readings = readings.filter("is_object").filter(F.col("event_time").isNotNull())
+def window_aggregates(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
+    """Window aggregates of a decoded stream, with the lateness allowance declared on event time."""
     grouped = (
-        readings.withWatermark("event_time", spec.lateness)
+        readings.filter(F.col("event_time").isNotNull()).withWatermark("event_time", spec.lateness)
         .groupBy(F.window("event_time", spec.duration).alias("_w"), "reactor_id")
         .agg(*window_partials())
     )
@@ -99,55 +110,73 @@ def window_aggregates(stream: DataFrame, spec: WindowSpec = WindowSpec()) -> Dat
     )
 
 
+def window_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    stream = replay_table(spark, data_dir, max_files_per_trigger=files_per_batch)
+    return window_aggregates(decoded_stream(stream, WINDOW_MEASURES, ["timestamp", "reactor_id"]))
+
+
 def window_report_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Window aggregates kept current, the whole table re-emitted each trigger (late rows counted)."""
-    stream = distinct_stream(replay_table(spark, data_dir))
-    out = _run(window_aggregates(stream), "complete", "windows", sinks.latest_table_sink, spark, root)
+    out = _run(window_stream(spark, data_dir, FILES_PER_BATCH), "complete", "windows", sinks.latest_table_sink, spark, root)
     return spark.read.parquet(out).select(*WINDOW_COLUMNS)
 
 
-def window_stats_late_drop(spark: SparkSession, data_dir: str, mode: str = "append", root: str | None = None) -> DataFrame:
+def window_stats_late_drop(
+    spark: SparkSession, data_dir: str, mode: str = "append", root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Window aggregates in append (or update) mode: rows behind the watermark are dropped."""
-    windows = window_aggregates(distinct_stream(replay_table(spark, data_dir)))
+    windows = window_stream(spark, data_dir, files_per_batch)
     sink = sinks.parquet_sink if mode == "append" else sinks.batch_table_sink
     out = _run(windows, mode, "windows-final", sink, spark, root)
     return spark.read.schema(windows.schema).parquet(out).select(*WINDOW_COLUMNS)
 
 
-def merge_window_rows(table_path: str):
-    """foreachBatch function merging updated window rows into a table keyed by window and unit."""
+def window_table(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The stored windows: each day's newest version, of those written by batches before ``before``."""
+    versions = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path)
+    if before is not None:
+        versions = versions.filter(F.col("batch") < before)
+    newest = versions.groupBy("window_date").agg(F.max("batch").alias("batch"))
+    return versions.join(newest, ["window_date", "batch"]).drop("batch")
+
+
+def merge_window_rows(folder: str):
+    """foreachBatch function merging updated window rows into a table keyed by window and unit.
+
+    A batch writes a new version of the days it touches, and reads only
+    versions of earlier batches.  A batch that is stopped at any point and
+    repeated therefore finds the same table and loses no window.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        keys = ["window_start", "reactor_id"]
-        updates = batch.select(*WINDOW_COLUMNS)
-        current_link = f"{table_path}/_current"
-        try:
-            current = spark.read.text(current_link).first()[0]
-            existing = spark.read.parquet(current)
-            kept = existing.join(updates.select(*keys), on=[existing[k].eqNullSafe(updates[k]) for k in keys], how="left_anti")
-            merged = kept.unionByName(updates)
-        except Exception as exc:  # first batch: no table yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            merged = updates
-        version = f"{table_path}/v{batch_id:012d}"
-        merged.write.mode("overwrite").parquet(version)
-        spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(current_link)
+        keys = ["window_date", "window_start", "reactor_id"]
+        staged, table = f"{folder}/updates/batch={batch_id}", f"{folder}/table"
+        dated = batch.select(*WINDOW_COLUMNS, F.to_date("window_start").alias("window_date"))
+        dated.write.mode("overwrite").parquet(staged)
+        merged = updates = spark.read.schema(dated.schema).parquet(staged)
+        if path_exists(spark, table):
+            days = [r.window_date for r in updates.select("window_date").distinct().collect()]
+            current = window_table(spark, table, dated.schema, before=batch_id).filter(F.col("window_date").isin(days))
+            same = [current[k].eqNullSafe(updates[k]) for k in keys]
+            merged = current.join(updates, same, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").partitionBy("window_date").parquet(f"{table}/batch={batch_id}")
 
     return merge
 
 
-def window_stats_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep a stored window table current by merging each micro-batch's updated windows."""
-    stream = distinct_stream(replay_table(spark, data_dir))
+def window_stats_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep a stored window table current by merging each micro-batch's updated windows.
+
+    Readings behind the watermark of an earlier micro-batch no longer count.
+    """
     folder = root or fresh_folder(spark, "window-table")
-    table = f"{folder}/table"
-    sinks.run_available(
-        window_aggregates(stream), "update", f"{folder}/checkpoint", lambda w: w.foreachBatch(merge_window_rows(table))
-    )
-    current = spark.read.text(f"{table}/_current").first()[0]
-    return spark.read.parquet(current).select(*WINDOW_COLUMNS)
+    windows = window_stream(spark, data_dir, files_per_batch)
+    sinks.run_available(windows, "update", f"{folder}/checkpoint", lambda w: w.foreachBatch(merge_window_rows(folder)))
+    schema = StructType([*windows.select(*WINDOW_COLUMNS).schema.fields, StructField("window_date", DateType())])
+    return window_table(spark, f"{folder}/table", schema).select(*WINDOW_COLUMNS)
 
 
 HISTORY_COLUMNS = [
@@ -156,19 +185,22 @@ HISTORY_COLUMNS = [
 ]
 
 
-def scored_stream(stream: DataFrame, rules) -> DataFrame:
-    """Score each distinct readable message of a topic stream."""
-    measures = sorted(set(rules.measures) | {"pressure_mpa", "temp_hot_c", "radiation_usvh", "flow_pct"})
-    readings = decoded_stream(distinct_stream(stream), measures=measures, metadata=["reactor_id"])
-    readings = readings.filter("is_object").withColumn(
-        "reactor_id", F.coalesce(F.col("reactor_id"), F.lit("UNKNOWN"))
-    )
-    return score_events(readings, rules).withColumn("received_at", F.current_timestamp())
+def scored_measures(rules) -> list[str]:
+    """The measures that the rules test or the history keeps."""
+    return sorted(set(rules.measures) | {"pressure_mpa", "temp_hot_c", "radiation_usvh", "flow_pct"})
+
+
+def scored_stream(readings: DataFrame, rules) -> DataFrame:
+    """Score each reading of a decoded stream."""
+    named = readings.withColumn("reactor_id", F.coalesce(F.col("reactor_id"), F.lit("UNKNOWN")))
+    return score_events(named, rules).withColumn("received_at", F.current_timestamp())
 
 
 def stream_score_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score the stream and append each result to the history once, also across restarts."""
-    scored = scored_stream(replay_table(spark, data_dir), load_rules(spark, data_dir)).select(*HISTORY_COLUMNS)
+    rules = load_rules(spark, data_dir)
+    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    scored = scored_stream(decoded_stream(stream, scored_measures(rules), ["reactor_id"]), rules).select(*HISTORY_COLUMNS)
     out = _run(scored, "append", "history", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out).select(*HISTORY_COLUMNS)
 
@@ -196,7 +228,8 @@ def running_stats(scored: DataFrame, rules) -> DataFrame:
 def running_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Totals, level counts, score extremes and per-rule counts, in complete mode."""
     rules = load_rules(spark, data_dir)
-    stats = running_stats(scored_stream(replay_table(spark, data_dir), rules), rules)
+    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    stats = running_stats(scored_stream(decoded_stream(stream, scored_measures(rules), ["reactor_id"]), rules), rules)
     out = _run(stats, "complete", "running-stats", sinks.latest_table_sink, spark, root)
     return spark.read.parquet(out).select(
         F.coalesce("total_events", F.lit(0)).alias("total_events"),
@@ -205,56 +238,55 @@ def running_stats_stream(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def controller_stream_readings(stream: DataFrame) -> DataFrame:
-    from fluxline.operators.safety import CONTROLLER_MEASURES
-
-    readings = decoded_stream(distinct_stream(stream), measures=CONTROLLER_MEASURES, metadata=["timestamp", "reactor_id"])
-    cond = F.col("is_object") & F.col("reactor_id").isNotNull()
-    for c in ["ts_epoch", *CONTROLLER_MEASURES]:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return readings.filter(cond).select("reactor_id", "kafka_partition", "kafka_offset", "broker_ts", "ts_epoch", *CONTROLLER_MEASURES)
+def complete_readings(stream: DataFrame, measures: list[str]) -> DataFrame:
+    """Decoded readings of known units whose time and measures are all numbers."""
+    numbers = ["ts_epoch", *measures]
+    known = F.col("reactor_id").isNotNull()
+    for c in numbers:
+        known = known & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    readings = decoded_stream(stream, measures=measures, metadata=["timestamp", "reactor_id"])
+    return readings.filter(known).select("reactor_id", "kafka_partition", "kafka_offset", "broker_ts", *numbers)
 
 
-def stream_safety_controller(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_safety_controller(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the controller per unit over the stream, writing one command record per change."""
-    changes = run_controller(controller_stream_readings(replay_table(spark, data_dir)), SafetyPolicy())
-    out = _run(changes, "append", "commands", sinks.parquet_sink, spark, root)
-    return spark.read.parquet(out)
+    stream = replay_table(spark, data_dir, max_files_per_trigger=files_per_batch)
+    changes = run_controller(complete_readings(stream, CONTROLLER_MEASURES), SafetyPolicy())
+    return spark.read.parquet(_run(changes, "append", "commands", sinks.parquet_sink, spark, root))
 
 
-def stream_trend_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_trend_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Run the whole trend analyser per unit over the stream, carrying its state across batches."""
-    stream = distinct_stream(replay_table(spark, data_dir))
-    readings = decoded_stream(stream, measures=["pressure_mpa", "temp_hot_c"], metadata=["timestamp", "reactor_id"])
-    cond = F.col("is_object") & F.col("reactor_id").isNotNull()
-    for c in ["ts_epoch", "pressure_mpa", "temp_hot_c"]:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    readings = readings.filter(cond).select(
-        "reactor_id", "kafka_partition", "kafka_offset", "broker_ts", "ts_epoch", "pressure_mpa", "temp_hot_c"
-    )
-    out = _run(run_trend(readings, TrendLimits()), "append", "trend-alerts", sinks.parquet_sink, spark, root)
-    return spark.read.parquet(out)
+    stream = replay_table(spark, data_dir, max_files_per_trigger=files_per_batch)
+    alerts = run_trend(complete_readings(stream, ["pressure_mpa", "temp_hot_c"]), TrendLimits())
+    return spark.read.parquet(_run(alerts, "append", "trend-alerts", sinks.parquet_sink, spark, root))
 
 
-def multi_output_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One decoded stream feeding a batch display, a window table and the score history.
+def multi_output_stream_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One decoded stream feeding a batch display, a window table and the score history at once.
 
-    Each output has its own checkpoint; all three are run, stopped and run
-    again, and the second run resumes without re-processing anything.  The
-    returned rows are the score history, which must hold each message once.
+    Each output has its own checkpoint under ``root`` and resumes from it, so
+    one that was stopped catches up without disturbing the others.  The
+    returned rows are the score history, which holds each message once.
     """
     rules = load_rules(spark, data_dir)
-    folder = fresh_folder(spark, "multi")
-    for _ in range(2):
-        source = replay_table(spark, data_dir)
-        shown = distinct_stream(source).select(*MESSAGE_ID, "broker_ts")
-        sinks.run_available(shown, "append", f"{folder}/display-ckpt", sinks.show_batches_sink(20))
-        sinks.run_available(
-            window_aggregates(distinct_stream(source)), "complete", f"{folder}/windows-ckpt",
-            sinks.latest_table_sink(f"{folder}/windows"),
-        )
-        scored = scored_stream(source, rules).select(*HISTORY_COLUMNS)
-        sinks.run_available(scored, "append", f"{folder}/history-ckpt", sinks.parquet_sink(f"{folder}/history"))
+    folder = root or fresh_folder(spark, "outputs")
+    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    measures = sorted({*scored_measures(rules), *WINDOW_MEASURES})
+    readings = decoded_stream(stream, measures, ["timestamp", "reactor_id"])
+    outputs = {
+        "display": (readings.drop("topic", "is_object"), "append", sinks.show_batches_sink),
+        "windows": (window_aggregates(readings), "complete", sinks.latest_table_sink),
+        "history": (scored_stream(readings, rules).select(*HISTORY_COLUMNS), "append", sinks.parquet_sink),
+    }
+    sinks.wait_for_all([
+        sinks.start_available(rows, mode, f"{folder}/{name}-checkpoint", sink(f"{folder}/{name}"))
+        for name, (rows, mode, sink) in outputs.items()
+    ])
     return spark.read.parquet(f"{folder}/history").select(*HISTORY_COLUMNS)
 
 
@@ -265,8 +297,8 @@ def publish_readings(spark: SparkSession, data_dir: str, root: str | None = None
     a topic.  Here the messages are published to a topic-shaped Parquet
     folder (key, value) through the same streaming path, then read back.
     """
-    stream = distinct_stream(replay_table(spark, data_dir))
-    flat = decoded_stream(stream, metadata=["timestamp", "reactor_id", "status"]).filter("is_object")
+    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    flat = decoded_stream(stream, metadata=["timestamp", "reactor_id", "status"])
     encoded = encode_readings(flat.filter(F.col("reactor_id").isNotNull())).select(
         F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"),
         "kafka_partition", "kafka_offset",

@@ -5,16 +5,31 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(stream: DataFrame, mode: str, checkpoint: str, sink: Callable) -> None:
-    """Run a query over everything available now, resuming from ``checkpoint``, and wait.
+def start_available(stream: DataFrame, mode: str, checkpoint: str, sink: Callable) -> StreamingQuery:
+    """Start a query over everything available now, resuming from ``checkpoint``.
 
     ``sink`` receives the configured writer and returns it with its output set.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = sink(writer).start()
-    query.awaitTermination()
+    return sink(writer).start()
+
+
+def wait_for_all(queries: list[StreamingQuery]) -> None:
+    """Wait until every query has finished; if one fails, the others stop too."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def run_available(stream: DataFrame, mode: str, checkpoint: str, sink: Callable) -> None:
+    """Run one query over everything available now and wait for it."""
+    wait_for_all([start_available(stream, mode, checkpoint, sink)])
 
 
 def parquet_sink(path: str) -> Callable:
@@ -40,18 +55,14 @@ def latest_table_sink(path: str) -> Callable:
     return lambda w: w.foreachBatch(write)
 
 
-def show_batches_sink(rows: int = 20, also: Callable[[DataFrame, int], None] | None = None) -> Callable:
-    """Print each micro-batch's id and up to ``rows`` untruncated rows."""
+def show_batches_sink(path: str, rows: int = 20) -> Callable:
+    """Write each micro-batch to ``path``/batch=<id> and print its id, size and up to ``rows`` whole rows."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        # Every partition must be processed so that stateful operators
-        # upstream commit their state; showing a few rows alone would not.
-        batch.persist()
-        total = batch.count()
-        print(f"-------- batch {batch_id}: {total} rows --------")
-        batch.show(rows, truncate=False)
-        if also is not None:
-            also(batch, batch_id)
-        batch.unpersist()
+        folder = f"{path}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(folder)
+        print(f"-------- batch {batch_id}: {written.count()} rows --------")
+        written.show(rows, truncate=False)
 
     return lambda w: w.foreachBatch(show)
