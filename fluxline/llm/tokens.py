@@ -13,7 +13,7 @@ CHUNK = re.compile(r"\s*\S+|\s+")
 # White space to Python but not to the tokenizers' patterns: such texts are encoded whole.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # A word of Latin letters alone, which no tokenizer pattern splits.
-LATIN_WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ɏ]+")
+LATIN_WORD = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-įı-ɏ]+")
 
 
 def byte_letters() -> dict[int, str]:
@@ -30,20 +30,23 @@ class WordIds(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         self.letters = byte_letters()
-        # Without a normalizer, a plain word goes to the merges as it is.
-        self.plain = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        # A plain word reaches the merges as it is, or in lower case without its space.
+        forms = (str, lambda word: word.strip().lower())
+        self.form = next((f for f in forms if all(self.merged(f(x)) == self.split(x) for x in (" Word", "Übung"))), None)
         self.earlier: dict[str, bytes] = {}
 
+    def merged(self, word: str) -> list[int]:
+        return [x.id for x in self.merge(word.encode().decode("latin-1").translate(self.letters))]
+
+    def split(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
     def encode(self, text: str) -> bytes:
-        if self.plain and LATIN_WORD.fullmatch(text):
-            ids = [x.id for x in self.merge(text.encode().decode("latin-1").translate(self.letters))]
-        else:
-            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = self.merged(self.form(text)) if self.form and LATIN_WORD.fullmatch(text) else self.split(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, chunk: str) -> bytes:
