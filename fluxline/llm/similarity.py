@@ -157,8 +157,8 @@ def index_table(nodes: DataFrame, percent: int, frequent: int) -> DataFrame:
                 "rank": np.repeat(np.array(ranks, np.float64), lengths),
             })
 
-    # A set this small links to equal sets only.
-    several = nodes.where(F.expr(f"{percent} * size <= 100 * (size - 1)")).select("node", "size", "start")
+    # A set too small to link to one with a single element more links to equal sets only.
+    several = nodes.where(F.expr(f"{percent} * (size + 1) <= 100 * size")).select("node", "size", "start")
     spread_out = map_batches(several, spread, "node long, size int, element long")
     shared = spread_out.groupBy("element").agg(F.count("*").alias("nodes")).where("nodes > 1")
     held = spread_out.join(shared, "element").groupBy("node", "size").agg(

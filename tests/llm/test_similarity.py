@@ -60,6 +60,19 @@ def test_groups_passages_and_chains(spark, frequent, block):
     assert found == brute_force(docs.collect(), 4, 85)
 
 
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_short_texts_with_one_word_more(spark, width, percent):
+    """Made-up texts of 1 to 12 words, each also with one word added in front or behind."""
+    texts = []
+    for n in range(1, 13):
+        for side in ("front", "behind"):
+            text = " ".join(f"{side}{n}w{i}" for i in range(n))
+            texts += [text, f"more {text}" if side == "front" else f"{text} more"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = sorted(map(tuple, similar_documents(docs, width, percent).collect()))
+    assert found == brute_force(docs.collect(), width, percent)
+
+
 def test_odd_documents(odd_documents):
     found = sorted(map(tuple, similar_documents(odd_documents).collect()))
     assert found == brute_force(odd_documents.collect(), 5, 80)
