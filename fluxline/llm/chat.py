@@ -1,8 +1,8 @@
 """Chat formatting with tool calls linked to their results.
 
 Calls and results meet in a hash join on conversation and call id.  Every
-result is then placed right behind its call, in the order of the calls, so that
-nothing stands before what it depends on.  Arguments are checked against the
+result without calls of its own is then placed right behind its call, in the
+order of the calls, so that no linked result stands before its call.  Arguments are checked against the
 tools' schemas, and each message becomes one canonical JSON object: sorted keys,
 no spaces.  Everything runs as DataFrame functions, and a conversation is never
 gathered in one place: its order is a sort key of each message.
@@ -47,35 +47,40 @@ def format_chats(messages: DataFrame, schemas: Schemas) -> DataFrame:
     arguments; ``unanswered`` if one has no result; for results ``unlinked`` if
     the conversation has no such call.  Unlinked results keep their own turn.
     When a conversation uses a call id twice, results go to the first call.
+    A result that makes calls of its own keeps its turn, and its calls' results
+    follow it there.  It links only to a call of an earlier turn; when linked, its
+    ``status`` is that of its own calls.
     Repeated rows stay, and nulls become JSON nulls.
     """
     call = F.struct("turn", F.col("at").alias("at"))
     calls = messages.select("conv_id", "turn", F.posexplode("calls").alias("at", "call")).select("conv_id", "turn", "at", "call.call_id")
     first_calls = calls.groupBy("conv_id", "call_id").agg(F.min(call).alias("asked"))
-    answered = messages.where("result_of is not null").select("conv_id", F.col("result_of").alias("call_id")).distinct()
-
-    results = messages.where("result_of is not null").select("conv_id", "turn", "role", "text", F.col("result_of").alias("call_id"))
-    results = results.join(first_calls, ["conv_id", "call_id"], "left").select(
-        "conv_id", F.coalesce("asked.turn", "turn").alias("turn"), F.coalesce(F.col("asked.at") + 1, F.lit(0)).alias("place"),
-        "role", "call_id", F.when(F.col("asked").isNull(), "unlinked").otherwise("ok").alias("status"),
-        F.to_json(F.struct(F.col("text").alias("content"), "role", F.col("call_id").alias("tool_call_id")), {"ignoreNullFields": "false"}).alias("message"),
-    )
 
     checked = F.transform(
         F.coalesce("calls", F.array().cast(messages.schema["calls"].dataType)),
         lambda c: F.struct(F.try_parse_json(c["arguments"]).alias("arguments"), c["call_id"].alias("id"), c["name"].alias("name")),
     )
     wrong = F.exists("checked", lambda c: F.size(argument_errors(c["name"], c["arguments"], schemas)) > 0)
-    others = messages.where("result_of is null").withColumn("checked", checked)
-    body = F.when(
-        F.size("checked") > 0,
-        F.to_json(F.struct(F.col("text").alias("content"), "role", F.col("checked").alias("tool_calls")), {"ignoreNullFields": "false"}),
-    ).otherwise(F.to_json(F.struct(F.col("text").alias("content"), "role"), {"ignoreNullFields": "false"}))
-    asked = messages.select("conv_id", "turn", F.explode("calls").alias("call")).select("conv_id", "turn", "call.call_id")
-    open_turns = asked.join(answered, ["conv_id", "call_id"], "left_anti").select("conv_id", "turn", F.lit(True).alias("open")).distinct()
-    status = F.when(wrong, "invalid call").when(F.col("open"), "unanswered").otherwise("ok")
-    spoken = others.join(open_turns, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", F.lit(0).alias("place"), "role", F.lit(None).cast("string").alias("call_id"),
-        F.when(F.size("checked") > 0, status).otherwise("ok").alias("status"), body.alias("message"),
+    calling = F.size("checked") > 0
+    status = F.when(~calling, "ok").when(wrong, "invalid call").when(F.col("open"), "unanswered").otherwise("ok")
+
+    def body(*more: Column) -> Column:
+        parts = [F.col("text").alias("content"), F.col("role"), *more]
+        plain, with_calls = (F.to_json(F.struct(*x), {"ignoreNullFields": "false"}) for x in (parts, [*parts, F.col("checked").alias("tool_calls")]))
+        return F.when(calling, with_calls).otherwise(plain).alias("message")
+
+    results = messages.where("result_of is not null").withColumnRenamed("result_of", "call_id").join(first_calls, ["conv_id", "call_id"], "left")
+    in_order = (F.size(F.coalesce("calls", F.array())) == 0) | (F.col("asked.turn") < F.col("turn"))
+    results = results.withColumn("linked", F.coalesce(F.col("asked").isNotNull() & in_order, F.lit(False)))
+    answered = results.where("linked").select("conv_id", "call_id").distinct()
+    open_turns = calls.join(answered, ["conv_id", "call_id"], "left_anti").select("conv_id", "turn", F.lit(True).alias("open")).distinct()
+
+    moved = F.col("linked") & ~calling
+    results = results.withColumn("checked", checked).join(open_turns, ["conv_id", "turn"], "left").select(
+        "conv_id", F.when(moved, F.col("asked.turn")).otherwise(F.col("turn")).alias("turn"), F.when(moved, F.col("asked.at") + 1).otherwise(0).alias("place"),
+        "role", "call_id", F.when(~F.col("linked"), "unlinked").otherwise(status).alias("status"), body(F.col("call_id").alias("tool_call_id")),
+    )
+    spoken = messages.where("result_of is null").withColumn("checked", checked).join(open_turns, ["conv_id", "turn"], "left").select(
+        "conv_id", "turn", F.lit(0).alias("place"), "role", F.lit(None).cast("string").alias("call_id"), status.alias("status"), body()
     )
     return spoken.unionByName(results)

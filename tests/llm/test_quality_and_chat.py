@@ -78,3 +78,31 @@ def test_results_follow_their_calls(spark):
     assert json.loads(found[1].message)["tool_calls"][0] == {"arguments": {"limit": 3, "query": "x"}, "id": "b", "name": "search"}
     assert format_chats(messages, SCHEMAS).count() == len(rows)
     assert format_chats(messages.where("false"), SCHEMAS).count() == 0
+
+
+def test_results_with_calls_of_their_own(spark):
+    """Made-up chat turns: results that call tools again, with right and wrong arguments, unanswered, and before their call."""
+    call = "struct<call_id:string, name:string, arguments:string>"
+    good = '{"query": "x"}'
+    rows = [
+        (0, "assistant", "go", [("a", "search", good), ("b", "ping", "{}"), ("c", "ping", "{}")], None),
+        (1, "tool", "A", [("d", "search", good)], "a"),
+        (2, "tool", "B", [("e", "search", "{}")], "b"),
+        (3, "tool", "C", [("f", "ping", "{}")], "c"),
+        (4, "tool", "D", None, "d"),
+        (5, "tool", "E", [], "e"),
+        (6, "tool", "G", [("h", "ping", "{}")], "g"),
+        (7, "assistant", "late", [("g", "ping", "{}")], None),
+        (8, "tool", "H", None, "h"),
+    ]
+    messages = spark.createDataFrame([(1, *r) for r in rows], f"conv_id long, turn long, role string, text string, calls array<{call}>, result_of string")
+    found = sorted(format_chats(messages, SCHEMAS).collect(), key=lambda r: (r.turn, r.place))
+    assert [(r.turn, r.place, r.call_id, r.status) for r in found] == [
+        (0, 0, None, "ok"), (1, 0, "a", "ok"), (1, 1, "d", "ok"), (2, 0, "b", "invalid call"), (2, 1, "e", "ok"),
+        (3, 0, "c", "unanswered"), (6, 0, "g", "unlinked"), (6, 1, "h", "ok"), (7, 0, None, "unanswered"),
+    ]
+    assert json.loads(found[1].message) == {
+        "content": "A", "role": "tool", "tool_call_id": "a", "tool_calls": [{"arguments": {"query": "x"}, "id": "d", "name": "search"}],
+    }
+    for row in found:
+        assert row.message == json.dumps(json.loads(row.message), sort_keys=True, separators=(",", ":"))
