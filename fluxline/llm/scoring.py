@@ -1,14 +1,15 @@
 """Log-probabilities of texts from a log-bilinear neural language model.
 
-The model predicts each word's class from the word before: the 895 most
-frequent words are classes of their own, all others fall into 128 classes by
-their ending, and the end of a text is one more.  Inside an ending's class a
-word has its smoothed share of the training counts.
-
-Pair counts of classes over the whole training text are all that the model can
-learn from, and they have a fixed size.  It is trained on them in numpy with
-noise-contrastive estimation.  One batched matrix product then gives every
-class's normalised log-probability after every other.
+The model first predicts a word's class and then the word inside it, both from
+the word before.  The most frequent words are classes of their own, all others
+share classes by their ending, and the end of a text is one more.  The number of
+classes grows with the vocabulary.
+
+The vectors of the classes are trained in numpy on the counts of class pairs.
+Every word of a shared class then gets two vectors of its own from the table of
+its neighbours: one for what it follows, one for what follows it.  Both are
+trained with noise-contrastive estimation, and both steps are normalised exactly.
+Inside a class, the word before counts by its class.
 """
 
 from __future__ import annotations
@@ -20,29 +21,31 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxline.llm.shared import map_batches, read_table, slices, stored
 
-HEAD, ENDINGS = 895, 128
-END = HEAD + ENDINGS
-CLASSES = END + 1
+CLASSES = 1024  # at least
+WIDTH, NOISE = 32, 10.0
+# A word's own vectors start from its class's, which count as much as this many neighbours.
+PRIOR = 20
+# Neighbours in a group of words whose vectors are trained together.
+GROUP = 500_000
 END_WORD = b"\n"  # no word holds white space
 # Counts of at most this many words, of at most 64 bytes each, are sent to every worker; rarer ones are joined.
 KNOWN_WORDS = 1 << 18
 
 
-def ending(word: bytes) -> int:
-    """The class of a word outside the head."""
-    return HEAD + zlib.crc32(word[-2:]) % ENDINGS
-
-
 class WordClasses(dict):
     """Class of each word, kept for the next texts."""
 
+    def __init__(self, head: list[bytes], first: int, endings: int) -> None:
+        super().__init__((w, i) for i, w in enumerate(head))
+        self.first, self.endings = first, endings
+
     def __missing__(self, word: bytes) -> int:
-        found = ending(word)
+        found = self.first + zlib.crc32(word[-2:]) % self.endings
         if len(self) < 400_000:
             self[word] = found
         return found
@@ -60,9 +63,37 @@ class Vocabulary:
     ending_tokens: np.ndarray
     ending_types: np.ndarray
 
+    @property
+    def endings(self) -> int:
+        return len(self.ending_tokens)
+
+    @property
+    def first(self) -> int:
+        """The first class that words share."""
+        return 7 * self.endings - 1
+
+    @property
+    def end(self) -> int:
+        """The class of a text's end, which is the last."""
+        return 8 * self.endings - 1
+
     @property
     def head(self) -> list[bytes]:
-        return self.words[:HEAD]
+        return self.words[: self.first]
+
+    def classes(self) -> WordClasses:
+        return WordClasses(self.head, self.first, self.endings)
+
+
+@dataclass
+class ClassModel:
+    """``before``: what each class expects next; ``after`` and ``bias``: what each class is; ``scores``: log10 P(class | class before)."""
+
+    before: np.ndarray
+    after: np.ndarray
+    bias: np.ndarray
+    share: np.ndarray
+    scores: np.ndarray
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -88,9 +119,9 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def ending_of(word: Column) -> Column:
-    """:func:`ending` as a column, counted from 0."""
-    return (F.crc32(F.substring(word, -2, 2)) % ENDINGS).cast("int")
+def class_number(types: int) -> int:
+    """Classes for this many distinct words: a multiple of eight, of which one eighth is shared by ending."""
+    return max(CLASSES, 8 * round(1.25 * types ** (1 / 3)))
 
 
 def learn_vocabulary(counts: DataFrame) -> Vocabulary:
@@ -106,46 +137,51 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
         least = row.grade
     known = counts.where(short & (grade >= least)).toArrow().to_pydict()
     order = sorted(zip(known["count"], known["word"]), key=lambda x: (-x[0], x[1]))
-    head = [w for _, w in order[:HEAD]]
+    n, v, ends = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == END_WORD, F.col("count")))).first()
+    endings = class_number(v) // 8
+    head = [w for _, w in order[: 7 * endings - 1]]
     outside = counts.where((F.col("word") != END_WORD) & ~F.col("word").isin(head)) if head else counts.where("false")
-    tokens, types = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for row in outside.groupBy(ending_of(F.col("word")).alias("at")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect():
+    tokens, types = np.zeros(endings), np.zeros(endings)
+    ending = (F.crc32(F.substring("word", -2, 2)) % endings).cast("int")
+    for row in outside.groupBy(ending.alias("at")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect():
         tokens[row["at"]], types[row["at"]] = row.n, row.v
-    n, v, ends = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(F.col("word") == END_WORD, F.col("count")))).first()
     return Vocabulary([w for _, w in order], np.array([c for c, _ in order], np.int64), n or 0, v, ends or 0, tokens, types)
 
 
-def count_pairs(texts: DataFrame, head: list[bytes]) -> np.ndarray:
+def count_pairs(texts: DataFrame, known: Vocabulary) -> np.ndarray:
     """How often each class follows each other over all texts; the end of a text also stands before it."""
 
+    head, first, endings, end = known.head, known.first, known.endings, known.end
+    size_of = end + 1
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = WordClasses((w, i) for i, w in enumerate(head))
-        total, waiting, size = np.zeros(CLASSES**2, np.int64), [], 0
+        classes = WordClasses(head, first, endings)
+        total, waiting, size = np.zeros(size_of**2, np.int64), [], 0
         for (rows,) in slices(batches):
-            parts = [np.array([END], np.int64)]
+            parts = [np.array([end], np.int64)]
             for text in rows:
                 words = (text or b"").lower().split()
                 parts += [np.fromiter(map(classes.__getitem__, words), np.int64, len(words)), parts[0]]
             line = np.concatenate(parts)
-            waiting.append(line[:-1] * CLASSES + line[1:])
+            waiting.append(line[:-1] * size_of + line[1:])
             size += len(line)
             if size > 2_000_000:
-                total += np.bincount(np.concatenate(waiting), minlength=CLASSES**2)
+                total += np.bincount(np.concatenate(waiting), minlength=size_of**2)
                 waiting, size = [], 0
         if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=CLASSES**2)
+            total += np.bincount(np.concatenate(waiting), minlength=size_of**2)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"pair": pairs, "count": total[pairs]})
 
     counted = map_batches(texts.select(F.col("text").cast("binary")), count, "pair long, count long")
     found = counted.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    total = np.zeros(CLASSES**2)
+    total = np.zeros(size_of**2)
     total[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return total.reshape(CLASSES, CLASSES)
+    return total.reshape(size_of, size_of)
 
 
-def train(pairs: np.ndarray, width: int = 32, noise: float = 10.0, epochs: int = 40, rate: float = 0.02, seed: int = 1) -> np.ndarray:
-    """Fit the log-bilinear model; returns log10 P(class | class before), rows normalised.
+def train(pairs: np.ndarray, width: int = WIDTH, noise: float = NOISE, epochs: int = 40, rate: float = 0.02, seed: int = 1) -> ClassModel:
+    """Fit the log-bilinear model of the classes.
 
     The class before has a vector, which a matrix turns into the expected vector
     of the next; its product with a class's own vector, plus that class's bias,
@@ -154,12 +190,12 @@ def train(pairs: np.ndarray, width: int = 32, noise: float = 10.0, epochs: int =
     over all possible noise stands in for a drawn sample.
     """
     random = np.random.default_rng(seed)
-    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * CLASSES)
+    share = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
     noisy = np.log(noise * share).astype(np.float32)
     row_totals = pairs.sum(axis=1)
     weight = np.sqrt(row_totals / max(1.0, row_totals.mean()))
     seen = (pairs / np.maximum(row_totals, 1)[:, None]).astype(np.float32)
-    before, after = (random.normal(0, 0.1, (CLASSES, width)).astype(np.float32) for _ in range(2))
+    before, after = (random.normal(0, 0.1, (len(pairs), width)).astype(np.float32) for _ in range(2))
     turn, bias = np.eye(width, dtype=np.float32), np.log(share).astype(np.float32)
     parameters = [before, turn, after, bias]
     means, squares = ([np.zeros_like(p) for p in parameters] for _ in range(2))
@@ -181,10 +217,119 @@ def train(pairs: np.ndarray, width: int = 32, noise: float = 10.0, epochs: int =
                 p -= rate * (1 - epoch / epochs) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
     scores = (before @ turn @ after.T + bias).astype(np.float64)
     scores -= scores.max(axis=1, keepdims=True)
-    return (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    scores = (scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)
+    return ClassModel(before @ turn, after, bias, share.astype(np.float32), scores)
+
+
+def neighbour_table(texts: DataFrame, known: Vocabulary) -> DataFrame:
+    """Rows (at, part, word, beside): the classes before and after each place of the words that share class ``at``.
 
+    ``part`` divides a class into groups of bounded size.
+    """
+    head, first, endings, end = known.head, known.first, known.endings, known.end
+    parts = np.ceil((known.ending_tokens + 1) / GROUP).astype(int).tolist()
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes = WordClasses(head, first, endings)
+        lines, words = [np.array([end], np.int16)], []
+
+        def batch() -> pa.RecordBatch:
+            line = np.concatenate(lines)
+            places = np.flatnonzero((line >= first) & (line < end))
+            ids: dict[bytes, int] = {}
+            of = np.fromiter((ids.setdefault(words[i - 1], len(ids)) for i in places.tolist()), np.int64, len(places))
+            places = places[np.argsort(of, kind="stable")]
+            beside = np.stack([line[places - 1], line[places + 1]], axis=1).tobytes()
+            offsets = np.concatenate([[0], 4 * np.cumsum(np.bincount(of, minlength=len(ids)))]).astype(np.int32)
+            at = [classes[w] - first for w in ids]
+            return pa.RecordBatch.from_pydict({
+                "at": pa.array(at, pa.int32()),
+                "part": pa.array([zlib.crc32(w) % parts[a] for w, a in zip(ids, at)], pa.int32()),
+                "word": pa.array(list(ids), pa.binary()),
+                "beside": pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(beside)]),
+            })
+
+        for (rows,) in slices(batches):
+            for text in rows:
+                own = [*(text or b"").lower().split(), END_WORD]
+                line = np.fromiter(map(classes.__getitem__, own), np.int16, len(own))
+                line[-1] = end
+                lines.append(line)
+                words += own
+            if len(words) > 2_000_000:
+                yield batch()
+                lines, words = lines[:1], []
+        if words:
+            yield batch()
+
+    return map_batches(texts.select(F.col("text").cast("binary")), collect, "at int, part int, word binary, beside binary")
 
-def score_texts(docs: DataFrame, counts: DataFrame, known: Vocabulary, model: np.ndarray) -> DataFrame:
+
+def own_vectors(sums: np.ndarray, sizes: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """One Newton step per word from its class's vector, held back for rare words and bounded for all."""
+    values, turn = np.linalg.eigh(curve.astype(np.float64))
+    values = np.maximum(values, 1e-9)
+    step = sums @ turn / (sizes[:, None] * values + PRIOR * values.mean())
+    step /= np.maximum(1, np.sqrt((step**2 * values).sum(axis=1, keepdims=True)))
+    return (step @ turn.T).astype(np.float16)
+
+
+def train_words(neighbours: DataFrame, known: Vocabulary, pairs: np.ndarray, model: ClassModel) -> DataFrame:
+    """Rows (word, count, vectors, shift) for all words that share classes.
+
+    ``vectors`` holds what the word adds to its class's vectors, as what follows
+    and as what is followed; ``shift`` is what that adds to the log of the sum over
+    all next classes.  Rows without a word hold, for class ``count``, the sum of its
+    words' shares after each class.
+    """
+    first, in_class = known.first, known.ending_tokens + known.ending_types + 1
+    shared = neighbours.sparkSession.sparkContext.broadcast((model.before, model.after, model.bias, model.share, pairs[:, first:-1].astype(np.float32), pairs[first:-1].astype(np.float32)))
+
+    def fit(table: pa.Table) -> pa.Table:
+        before, after, bias, share, into, out_of = shared.value
+        at = table["at"][0].as_py()
+        coded = table["word"].combine_chunks().dictionary_encode()
+        beside = table["beside"].to_pylist()
+        of = np.repeat(coded.indices.to_numpy(), [len(x) // 4 for x in beside])
+        places = np.frombuffer(b"".join(beside), np.int16).reshape(-1, 2)[np.argsort(of, kind="stable")]
+        sizes = np.bincount(of)
+        starts = np.cumsum(sizes) - sizes
+        part = (sizes + 1) / in_class[at]
+
+        # Noise words are drawn from the class by their share, so the number of them cancels out.
+        seen = into[:, at].astype(np.float64)
+        sums = np.add.reduceat(before[places[:, 0]], starts).astype(np.float64) - part[:, None] * (seen @ before)
+        inner = own_vectors(sums, sizes, (before * seen[:, None]).T @ before / max(1, seen.sum()))
+
+        noisy = NOISE * share
+        plain = after @ before[first + at] + bias
+        real = 1 / (1 + noisy * np.exp(-plain))
+        sums = np.add.reduceat((after * (1 - real)[:, None])[places[:, 1]], starts).astype(np.float64) - sizes[:, None] * ((noisy * real) @ after)
+        weight = (out_of[at] / max(1, out_of[at].sum()) + noisy) * real * (1 - real)
+        outer = own_vectors(sums, sizes, (after * weight[:, None]).T @ after)
+
+        mass, shift = np.zeros(len(before)), np.zeros(len(sizes), np.float32)
+        chance = np.exp(plain - plain.max())
+        chance /= chance.sum()
+        for i in range(0, len(sizes), 2048):
+            rows = slice(i, i + 2048)
+            mass += part[rows] @ np.exp(inner[rows].astype(np.float32) @ before.T)
+            shift[rows] = np.log(np.exp(outer[rows].astype(np.float32) @ after.T) @ chance)
+        vectors = [x.tobytes() for x in np.hstack([inner, outer])]
+        return pa.table({
+            "word": pa.array([*coded.dictionary.to_pylist(), None], pa.binary()), "count": pa.array([*sizes.tolist(), at], pa.int64()),
+            "vectors": pa.array([*vectors, mass.tobytes()], pa.binary()), "shift": pa.array([*shift.tolist(), 0.0], pa.float32()),
+        })
+
+    return neighbours.groupBy("at", "part").applyInArrow(fit, "word binary, count long, vectors binary, shift float")
+
+
+def own_score(vectors: np.ndarray, shift: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """What words' own vectors add to log10 P, given the vectors of the classes on both sides."""
+    return (np.einsum("ij,ij->i", vectors, np.hstack([before, after]), dtype=np.float32) - shift) / np.log(10)
+
+
+def score_texts(docs: DataFrame, words: DataFrame, known: Vocabulary, model: ClassModel) -> DataFrame:
     """Score every whole text; the input's other columns stay in the struct ``doc``.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (seen in training),
@@ -193,51 +338,69 @@ def score_texts(docs: DataFrame, counts: DataFrame, known: Vocabulary, model: np
     """
     every = known.tokens + known.types + 1
     in_class = known.ending_tokens + known.ending_types + 1
-    classes = np.array([i if i < HEAD else ending(w) for i, w in enumerate(known.words)] + [END], np.int64)
+    first, end, endings, n_head = known.first, known.end, known.endings, len(known.head)
+    place = {w: i for i, w in enumerate(known.words)}
+    vectors, shift = np.zeros((len(place) + 1, 2 * WIDTH), np.float16), np.zeros(len(place) + 1, np.float32)
+    if len(place) > n_head:
+        frequent = words.where((F.octet_length("word") <= 64) & (F.col("count") >= int(known.counts[-1]))).select("word", "vectors", "shift").toArrow()
+        at = [place[w] for w in frequent["word"].to_pylist()]
+        vectors[at] = np.frombuffer(b"".join(frequent["vectors"].to_pylist()), np.float16).reshape(-1, 2 * WIDTH)
+        shift[at] = frequent["shift"].to_numpy()
+    # Shares of the words in each shared class after each class; one share is for a word never seen.
+    mass = np.tile(1 / in_class, (end + 1, 1))
+    for row in words.where("word is null").select("count", "vectors").toLocalIterator():
+        mass[:, row["count"]] += np.frombuffer(row["vectors"])
+    scores = model.scores.copy()
+    scores[:, first:end] -= np.log10(mass) + np.log10(in_class)
     base = np.log10((np.append(known.counts, known.ends) + 1) / every)
-    inside = np.zeros(len(classes))
-    tail = slice(len(known.head), len(known.words))
-    inside[tail] = np.log10((known.counts[tail] + 1) / in_class[classes[tail] - HEAD])
-    shared = docs.sparkSession.sparkContext.broadcast((known.words, classes, base, inside, model.astype(np.float32)))
+    inside = np.log10(np.append(known.counts, 0) + 1.0)
+    inside[:n_head] = inside[-1] = 0
+    shared = docs.sparkSession.sparkContext.broadcast((known.words, known.head, base, inside, scores.astype(np.float32), vectors, shift, model.before, model.after))
     end_known = int(known.ends > 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, classes, base, inside, model = shared.value
+        words, head, base, inside, scores, vectors, shift, before, after = shared.value
         place = {w: i for i, w in enumerate(words)}.get
+        classes = WordClasses(head, first, endings)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                rows, rest, often, ends = [], [], [], [0]
+                rows, rest, left, right, ends = [], [], [], [], [0]
                 for text in part.column(1).to_pylist():
                     tokens = (text or b"").lower().split()
                     found = np.array([*(place(w, -1) for w in tokens), len(words)], np.int64)
-                    line = np.concatenate([[END], classes[found]])
+                    line = np.array([end, *map(classes.__getitem__, tokens), end], np.int64)
                     unknown = np.flatnonzero(found == -1)
-                    other = Counter()
-                    if len(unknown):
-                        new = [tokens[i] for i in unknown]
-                        line[unknown + 1] = [ending(w) for w in new]
-                        other.update(new)
-                        found = found[found != -1]
-                    total = float(model[line[:-1], line[1:]].sum(dtype=np.float64) + inside[found].sum())
-                    rows.append((len(tokens) + 1, len(found) - 1 + end_known, float(base[found].sum()), total))
-                    rest += other
-                    often += other.values()
+                    own = np.flatnonzero((found >= n_head) & (found < len(words)))
+                    rest += [tokens[i] for i in unknown]
+                    left += line[unknown].tolist()
+                    right += line[unknown + 2].tolist()
                     ends.append(len(rest))
-                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, t)) for x, t in ((rest, pa.binary()), (often, pa.int64()))]
+                    total = float(scores[line[:-1], line[1:]].sum(dtype=np.float64))
+                    total += float(own_score(vectors[found[own]], shift[found[own]], before[line[own]], after[line[own + 2]]).sum(dtype=np.float64))
+                    found = found[found != -1]
+                    rows.append((len(tokens) + 1, len(found) - 1 + end_known, float(base[found].sum()) - len(unknown) * np.log10(every), total + float(inside[found].sum())))
+                kinds = ((rest, pa.binary()), (left, pa.int32()), (right, pa.int32()))
+                lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, t)) for x, t in kinds]
                 columns = [pa.array(x) for x in zip(*rows)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns, *lists], ["doc", "n_tokens", "n_known", "base_score", "score", "rest", "often"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns, *lists], ["doc", "n_tokens", "n_known", "base_score", "score", "rest", "left", "right"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, after = shared.value[-2:]
+        for batch in batches:
+            row, counts, packed, shift, left, right = batch.columns
+            vectors = np.frombuffer(b"".join(packed.to_pylist()), np.float16).reshape(-1, 2 * WIDTH)
+            more = own_score(vectors, shift.to_numpy(), before[left.to_numpy()], after[right.to_numpy()])
+            seen = np.log10(counts.to_numpy() + 1.0)
+            yield pa.RecordBatch.from_pydict({"row": row, "more_base": seen, "more_score": seen + more})
 
     rows = docs.select(F.struct(*(x for x in docs.columns if x != "text")).alias("doc"), F.col("text").cast("binary").alias("text"))
-    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, rest array<binary>, often array<long>"
+    schema = f"doc {rows.schema['doc'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, rest array<binary>, left array<int>, right array<int>"
     scored = stored(map_batches(rows, score, schema).withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    rare = scored.select("row", F.explode(F.arrays_zip("rest", "often")).alias("x")).select("row", F.col("x.rest").alias("word"), "x.often")
-    count = F.coalesce("count", F.lit(0)) + 1
-    size = F.get(F.array(*map(F.lit, in_class.tolist())), ending_of(F.col("word")))
-    added = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("count").isNotNull(), F.col("often")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("often") * F.log10(count / every)).alias("more_base"),
-        F.sum(F.col("often") * F.log10(count / size)).alias("more_score"),
+    rare = scored.select("row", F.explode(F.arrays_zip("rest", "left", "right")).alias("x")).select("row", F.col("x.rest").alias("word"), "x.left", "x.right")
+    met = rare.join(words.where("word is not null"), "word").select("row", "count", "vectors", "shift", "left", "right")
+    added = map_batches(met, add, "row long, more_base double, more_score double").groupBy("row").agg(
+        F.count("*").alias("more_known"), F.sum("more_base").alias("more_base"), F.sum("more_score").alias("more_score")
     )
     plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
     return scored.join(added, "row", "left").select(
@@ -245,6 +408,14 @@ def score_texts(docs: DataFrame, counts: DataFrame, known: Vocabulary, model: np
     )
 
 
+def learn_words(texts: DataFrame, known: Vocabulary, epochs: int = 40) -> tuple[ClassModel, DataFrame]:
+    """The trained classes and the stored table of the other words' vectors."""
+    pairs = count_pairs(texts, known)
+    model = train(pairs, epochs=epochs)
+    neighbours = stored(neighbour_table(texts, known), "neighbours")
+    return model, stored(train_words(neighbours, known, pairs, model), "word-vectors")
+
+
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a model learned from six of seven folds."""
     docs = read_table(spark, data_dir, "documents")
@@ -252,8 +423,8 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out).select("text")
     counts = stored(count_words(training), "word-counts")
     known = learn_vocabulary(counts)
-    model = train(count_pairs(training, known.head))
-    scored = score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), counts, known, model)
+    model, words = learn_words(training, known)
+    scored = score_texts(docs.select("doc_id", "text", held_out.alias("held_out")), words, known, model)
     return scored.select(
         "doc.doc_id", "doc.held_out", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

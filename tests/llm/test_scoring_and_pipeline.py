@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from fluxline.llm import scoring
-from fluxline.llm.scoring import CLASSES, count_pairs, count_words, learn_vocabulary, score_texts, scored_documents, train
+from fluxline.llm.scoring import CLASSES, count_words, learn_vocabulary, learn_words, score_texts, scored_documents
 from fluxline.llm.shared import stored
 
 
@@ -43,9 +43,9 @@ def test_odd_documents_and_total_probability(spark, odd_documents):
     texts = odd_documents.select("text")
     counts = stored(count_words(texts), "counts")
     known = learn_vocabulary(counts)
-    model = train(count_pairs(texts, known.head), epochs=3)
-    assert np.allclose((10**model).sum(axis=1), 1) and model.shape == (CLASSES, CLASSES)
-    found = score_texts(odd_documents, counts, known, model).collect()
+    model, words = learn_words(texts, known, epochs=3)
+    assert np.allclose((10**model.scores).sum(axis=1), 1) and model.scores.shape == (CLASSES, CLASSES)
+    found = score_texts(odd_documents, words, known, model).collect()
     docs = {d.doc_id: d for d in odd_documents.collect()}
     check_base([docs[r.doc.doc_id] for r in found], found, lambda d: False) if len(docs) == len(found) else None
     assert len(found) == odd_documents.count() and all(r.score < 0 for r in found)
@@ -55,11 +55,30 @@ def test_nothing_to_learn_from(spark, odd_documents):
     none = odd_documents.where("false").select("text")
     counts = stored(count_words(none), "counts")
     known = learn_vocabulary(counts)
-    model = train(count_pairs(none, known.head), epochs=1)
-    rows = score_texts(odd_documents, counts, known, model).collect()
+    model, words = learn_words(none, known, epochs=1)
+    rows = score_texts(odd_documents, words, known, model).collect()
     assert {r.n_known for r in rows} == {0} and all(math.isfinite(r.score) for r in rows)
 
 
+def test_order_of_rare_words(spark):
+    """Made-up texts: rare words with one ending in two groups, each group with its own neighbours."""
+    common = [f"c{i}" for i in range(1000)]
+    texts = [" ".join(common)] * 60
+    texts += [f"{side} {side}{i}zz {side}" for side in ("left", "right") for i in range(20) for _ in range(40)]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    known = learn_vocabulary(stored(count_words(docs), "counts"))
+    model, words = learn_words(docs, known)
+    asked = ["left left3zz left", "right right3zz right", "right left3zz right", "left right3zz left"]
+    rows = spark.createDataFrame(list(enumerate(asked)), "id long, text string")
+    score = {r.doc.id: r.score for r in score_texts(rows, words, known, model).collect()}
+    assert score[0] + score[1] > score[2] + score[3] + 0.5
+
+    own = words.where("word = cast('left3zz' as binary)").first()
+    outer = np.frombuffer(own.vectors, np.float16)[scoring.WIDTH :].astype(float)
+    following = 10 ** model.scores[known.classes()[b"left3zz"]] * np.exp(model.after @ outer - own["shift"])
+    assert following.sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_pipeline_stages(spark, medium_tables):
     import corpus_pipeline
 
