@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,11 @@ BROADCAST_BYTES = 8_000_000
 
 # White space and words as this package counts them: ASCII white space parts words.
 WORD = r"[^\x20\x09-\x0D]+"
+GAP = re.compile(rb"[\x20\x09-\x0D]")
+
+# A join key with more than one in HOT_KEYS of all rows is dealt over LANES tasks.
+HOT_KEYS = 1000
+LANES = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +70,30 @@ def worker_cache(name: str, make: Callable[[], object]) -> object:
     if not hasattr(kept, name):
         setattr(kept, name, make())
     return getattr(kept, name)
+
+
+def word_pieces(text: bytes | None, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in order, cut into lists of about ``size`` bytes of text."""
+    text, start = text or b"", 0
+    while start < len(text):
+        gap = GAP.search(text, start + size)
+        end = gap.start() if gap else len(text)
+        yield text[start:end].split()
+        start = end
+
+
+def spread_join(rows: DataFrame, found: DataFrame, key: str, counts: DataFrame, deal: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` to the one row of ``found`` for their ``key``, hot keys in many tasks.
+
+    ``counts`` holds ``key`` and ``n``, the rows it has.  A key with more than
+    one in HOT_KEYS of all rows is hot, so there are fewer hot keys than that
+    and they can always be broadcast.  Their rows are dealt over LANES tasks by
+    the column ``deal``, and each lane gets its copy of the found row.
+    """
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(counts.where(F.col("n") * HOT_KEYS > total).select(key, F.lit(True).alias("_hot")))
+    lane = F.when(F.col("_hot"), F.pmod(F.xxhash64(deal), F.lit(LANES)).cast("int")).otherwise(0)
+    lanes = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), LANES - 1).otherwise(0)))
+    dealt = rows.join(hot, key, "left").withColumn("_lane", lane).drop("_hot")
+    copied = found.join(hot, key, "left").withColumn("_lane", lanes).drop("_hot")
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
