@@ -3,8 +3,9 @@
 Each document is measured by a few rules on its words, symbols and repeats.
 Failures are added up per host, and each host's failure rate is shrunk towards
 that of all hosts by a beta prior fitted to them, so that a host with few
-documents is not judged by chance.  A host whose shrunk rate is too high loses
-all its documents; elsewhere only those go that fail the base rules.
+documents is not judged by chance.  Documents that fail a base rule always go.
+Those that fail only a softer rule stay on hosts that fail less than usual and go
+elsewhere, and a host whose rate is far too high loses all its documents.
 
 Everything runs as DataFrame functions.
 """
@@ -80,7 +81,7 @@ def measures(text: Column) -> Column:
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Per host of (host, failed): its failure rate, shrunk by a beta prior.
+    """Per host of (host, failed): its failure rate, shrunk by a beta prior, and that of all documents.
 
     The prior has the mean failure rate over all documents.  Its weight follows
     from how much the hosts' rates differ beyond what their sizes explain, and
@@ -92,7 +93,8 @@ def host_rates(judged: DataFrame) -> DataFrame:
     noise = mean * (1 - mean)
     apart = hosts.agg(F.avg((F.col("failures") / F.col("n") - mean) ** 2 - noise / F.col("n"))).first()[0] or 0.0
     weight = min(1000.0, max(2.0, noise / apart - 1)) if apart > 0 else 1000.0
-    return hosts.select("host", ((F.col("failures") + weight * mean) / (F.col("n") + weight)).alias("host_rate"))
+    rate = (F.col("failures") + weight * mean) / (F.col("n") + weight)
+    return hosts.select("host", rate.alias("host_rate"), F.lit(mean).alias("usual_rate"))
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:
@@ -101,8 +103,8 @@ def judge_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5
     ``base_failed``: under 50 words, or more than half of them in repeated runs.
     ``rule_failed`` adds: more than one symbol to five words, more than 3 in 10
     lines repeated, or words of over 15 letters on average.  Rule failures make
-    up the host's rate.  ``kept`` is false for a failed base rule and for hosts
-    over ``max_rate``.  A null host is a host of its own, and repeated rows are
+    up the host's rate.  ``kept`` is false for a failed base rule, for another
+    failed rule on a host over the usual rate, and for hosts over ``max_rate``.  A null host is a host of its own, and repeated rows are
     documents of their own.
     """
     measured = stored(
@@ -119,7 +121,10 @@ def judge_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5
     judged = measured.withColumn("base_failed", base_failed).withColumn("rule_failed", F.col("base_failed") | others)
     rates = stored(host_rates(judged.select("host", F.col("rule_failed").alias("failed"))), "host-rates").withColumnRenamed("host", "rated_host")
     joined = judged.join(broadcast_if_small(rates, "rated_host"), F.col("host").eqNullSafe(F.col("rated_host")))
-    return joined.drop("rated_host").withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_rate))
+    # A host at the usual rate may differ from it in the last digits.
+    trusted = F.col("host_rate") <= F.col("usual_rate") * (1 + 1e-9)
+    kept = ~F.col("base_failed") & (F.col("host_rate") <= max_rate) & (~F.col("rule_failed") | trusted)
+    return joined.withColumn("kept", kept).drop("rated_host", "usual_rate")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

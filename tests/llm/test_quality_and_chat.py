@@ -38,7 +38,9 @@ def test_measures_of_stored_documents(spark, medium_tables):
     docs = spark.read.parquet(f"{medium_tables}/documents.parquet").collect()
     found = judged_documents(spark, medium_tables).collect()
     assert sorted(tuple(r)[:7] for r in found) == sorted((d.doc_id, *plain_measures(d.text)) for d in docs)
-    assert all(r.kept != r.base_failed for r in found)
+    assert not any(r.kept for r in found if r.base_failed)
+    assert all(r.kept for r in found if not r.rule_failed)
+    assert len({r.kept for r in found if r.rule_failed and not r.base_failed}) == 2
 
 
 def test_small_hosts_are_shrunk_and_bad_hosts_fall(spark):
@@ -106,3 +108,25 @@ def test_results_with_calls_of_their_own(spark):
     }
     for row in found:
         assert row.message == json.dumps(json.loads(row.message), sort_keys=True, separators=(",", ":"))
+
+
+def test_verdict_of_soft_failures_follows_the_host(spark):
+    """Made-up hosts: the same text with many symbols stays where few documents fail and goes where many do."""
+    word = lambda i: "".join(chr(97 + (i // 26**k) % 26) for k in range(3))
+    clean = " ".join(word(7 * i) for i in range(80))
+    symbols = clean + " |" * 30
+    rows = [("good", clean)] * 60 + [("good", symbols)] * 2 + [("bad", clean)] * 26 + [("bad", symbols)] * 24 + [("worst", symbols)] * 40 + [("worst", clean), ("good", "short")]
+    docs = spark.createDataFrame([(i, *x) for i, x in enumerate(rows)], "doc_id long, source string, text string")
+    found = {r.doc_id: r for r in judge_documents(docs).collect()}
+    failed = {h: [t != clean for x, t in rows if x == h] for h, _ in rows}
+    usual = sum(map(sum, failed.values())) / len(rows)
+    noise = usual * (1 - usual)
+    apart = sum((sum(f) / len(f) - usual) ** 2 - noise / len(f) for f in failed.values()) / len(failed)
+    weight = min(1000, max(2, noise / apart - 1))
+    for i, (host, text) in enumerate(rows):
+        rate = (sum(failed[host]) + weight * usual) / (len(failed[host]) + weight)
+        assert found[i].host_rate == pytest.approx(rate)
+        assert found[i].kept == (text != "short" and rate <= 0.5 and (text == clean or rate <= usual))
+    assert {(h, t == clean): found[i].kept for i, (h, t) in enumerate(rows) if t != "short"} == {
+        ("good", True): True, ("good", False): True, ("bad", True): True, ("bad", False): False, ("worst", True): False, ("worst", False): False,
+    }
