@@ -18,18 +18,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fluxline.llm.shared import map_batches, read_table, slices
+from fluxline.llm.shared import map_batches, prepare_workers, read_table, slices, stored
 
 N = 4
 GAP = b" " * (N - 1)
 BLANK = int.from_bytes(b" " * N, "little")
 # ASCII letters in lower case, all other ASCII as space; bytes of other characters stay.
 LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else 32 if b < 128 else b for b in range(256))
-LETTER = re.compile(r"[^\W\d_]")
+LETTERS_OR_NUMBERS = re.compile(r"[^\W\d_]+")
 HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; fractions and Roman number signs are none."""
+    return any(c.isalpha() for run in LETTERS_OR_NUMBERS.finditer(text) for c in run[0])
+
+
 def ngrams(text: bytes) -> np.ndarray:
     """Every run of four bytes, letters in lower case, as one integer each."""
     padded = GAP + text.translate(LETTERS) + GAP
@@ -98,9 +103,10 @@ def learn_filter(labelled: DataFrame, min_share: float = 2e-5, near: float = 0.2
 
     texts = labelled.where("lang is not null and text is not null").select("lang", F.col("text").cast("binary"))
     found = map_batches(texts, count, "language string, code long, count long").where(F.col("code") != BLANK)
-    totals = found.groupBy("language", "code").agg(F.sum("count").alias("count"))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("language"))
-    shares = totals.select("language", "code", share.alias("share")).where(F.col("share") >= min_share)
+    counts = stored(found.groupBy("language", "code").agg(F.sum("count").alias("count")), "language-ngrams")
+    totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
+    share = (F.col("count") / F.col("total")).alias("share")
+    shares = counts.join(totals, "language").select("language", "code", share).where(F.col("share") >= min_share)
     most = F.max("share").over(Window.partitionBy("code"))
     kept = shares.withColumn("most", most).where(F.col("share") >= near * F.col("most")).select("language", "code").toArrow()
     languages = sorted(set(kept["language"].to_pylist()))
@@ -121,7 +127,7 @@ def identify_language(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
     false = learned.false_rates()
 
     def predict(text: str | None) -> tuple[str, float]:
-        if not text or not learned.languages or not LETTER.search(text):
+        if not text or not learned.languages or not has_letter(text):
             return UNKNOWN, 0.0
         codes = ngrams(text.encode())
         codes = codes[codes != BLANK]
@@ -131,14 +137,18 @@ def identify_language(docs: DataFrame, learned: LanguageFilter) -> DataFrame:
         best = int(true.argmax())
         return learned.languages[best], min(1.0, max(0.0, float(true[best]) / len(codes)))
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [predict(x.as_py()) for x in batch.column(0).field("text")]
-            columns = [batch.column(0), pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "lang_pred", "score"])
+    prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("lang_pred string, score double")
+    def label(texts: pa.Array) -> pa.Array:
+        found = [predict(x.as_py()) for x in texts]
+        return pa.StructArray.from_arrays(
+            [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang_pred", "score"]
+        )
 
-    rows = docs.select(F.struct("*").alias("doc"))
-    return map_batches(rows, label, f"doc {rows.schema['doc'].dataType.simpleString()}, lang_pred string, score double")
+    # Only the text goes through Python; the generator keeps later filters from calling it again.
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("found", label("doc.text"))
+    return rows.select("doc", F.inline(F.array("found")))
 
 
 def fold(doc_id: Column, folds: int) -> Column:

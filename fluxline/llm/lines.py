@@ -12,8 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxline.llm.shared import read_table, stored
-from fluxline.session import ship_library
+from fluxline.llm.shared import prepare_workers, read_table, spread_join, stored
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -34,7 +33,7 @@ def dedup_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> Data
     count as one document.  Rows with a null ``doc_id`` lose nothing and count
     for nothing.
     """
-    ship_library()
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("array<binary>")
     def keys(texts: pd.Series) -> pd.Series:
@@ -57,12 +56,12 @@ def dedup_lines(docs: DataFrame, min_docs: int = 2, min_chars: int = 10) -> Data
     held = stored(
         docs.where("doc_id is not null").select("doc_id", F.explode(keys(text)).alias("key")), "line-keys"
     )
-    shared = (
-        held.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("first_doc"))
-        .where(F.col("n_docs") >= min_docs)
+    shared = stored(
+        held.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.min("doc_id").alias("first_doc"))
+        .where(F.col("n") >= min_docs), "shared-lines"
     )
     lost = (
-        held.join(shared, "key").where("doc_id <> first_doc")
+        spread_join(held, shared.drop("n"), "key", shared, deal="doc_id", how="inner").where("doc_id <> first_doc")
         .groupBy(F.col("doc_id").alias("lost_by")).agg(F.collect_set("key").alias("dropped"))
     )
     rows = docs.select(F.struct("*").alias("doc"))

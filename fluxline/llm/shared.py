@@ -17,6 +17,9 @@ from fluxline.session import fresh_folder, ship_library
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 8_000_000
 
+# Bytes in one Arrow batch on its way to a Python worker.
+BATCH_BYTES = 4_000_000
+
 # White space and words as this package counts them: ASCII white space parts words.
 WORD = r"[^\x20\x09-\x0D]+"
 GAP = re.compile(rb"[\x20\x09-\x0D]")
@@ -51,9 +54,19 @@ def broadcast_if_small(df: DataFrame, text_column: str) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES else df
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library along to Python workers, and bound the batches of text they get.
+
+    A batch exists several times at once: in the JVM, in Arrow and as Python
+    objects.
+    """
+    ship_library()
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     """``mapInArrow`` with this package's functions sent along to the workers."""
-    ship_library()
+    prepare_workers(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fluxline.llm.shared import map_batches, read_table, slices, stored, worker_cache
+from fluxline.llm.shared import map_batches, read_table, slices, stored
 
 # Elements in more nodes than this are indexed as pairs.
 FREQUENT = 256
@@ -38,16 +38,6 @@ BLOCK = 400_000
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, kept for the next texts."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over their whole range, one to one."""
     for multiplier in MULTIPLIERS:
@@ -55,10 +45,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
-def shingles(text: bytes | None, width: int, hashes: WordHashes) -> np.ndarray:
+def shingles(text: bytes | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``width`` words; a shorter text is one run, an empty one none."""
     words = (text or b"").lower().split()
-    found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    found = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     runs = max(1, len(words) - width + 1) if words else 0
     total = np.full(runs, min(width, len(words)), np.uint64)
     for place in range(min(width, len(words))):
@@ -112,9 +102,8 @@ def shingle_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document row: ``size`` and ``digest`` of its set, and the set's start."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = worker_cache("word hashes", WordHashes)
         for doc_ids, texts in slices(batches):
-            sets = [shingles(x, width, hashes) for x in texts]
+            sets = [shingles(x, width) for x in texts]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "size": pa.array(map(len, sets), pa.int64()),
@@ -171,14 +160,13 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     """Those pairs (a, b) of documents whose whole shingle sets link."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = worker_cache("word hashes", WordHashes)
         last, known = None, None
         for firsts, seconds, texts, others in slices(batches):
             kept = []
             for a, b, text, other in zip(firsts, seconds, texts, others):
                 if last != b:
-                    last, known = b, shingles(other, width, hashes)
-                own = shingles(text, width, hashes)
+                    last, known = b, shingles(other, width)
+                own = shingles(text, width)
                 both = len(np.intersect1d(own, known, assume_unique=True))
                 if 100 * both >= percent * (len(own) + len(known) - both):
                     kept.append((a, b))
@@ -218,9 +206,8 @@ def connected(links: DataFrame) -> DataFrame:
 
 def block_links(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links that connect the rows (node, text) of one block as all its links would."""
-    hashes = worker_cache("word hashes", WordHashes)
     nodes = table["node"].to_pylist()
-    sets = [shingles(x.as_py(), width, hashes) for x in table["text"]]
+    sets = [shingles(x.as_py(), width) for x in table["text"]]
     sizes = np.array(list(map(len, sets)), np.int64)
     holder = np.repeat(np.arange(len(sets)), sizes)
     elements, place, often = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_inverse=True, return_counts=True)

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from fluxline.llm.language import UNKNOWN, LanguageFilter, identified_documents, identify_language, learn_filter
+from fluxline.llm.language import UNKNOWN, LanguageFilter, has_letter, identified_documents, identify_language, learn_filter
 from fluxline.llm.search import nearest_embeddings, top_products
 
 
@@ -65,3 +65,9 @@ def test_search_of_stored_embeddings(spark, medium_tables):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{medium_tables}/embeddings.parquet").collect()]
     wanted = brute_force({i for i, _ in rows if i % 100 == 0}, rows, 10)
     assert sorted(map(tuple, nearest_embeddings(spark, medium_tables).collect())) == wanted
+
+
+def test_texts_without_letters_have_no_language():
+    """Fractions, superscripts and Roman number signs are numbers, not letters."""
+    assert not any(map(has_letter, ["", "½ ² ③", "Ⅷ", "12_3", "…"]))
+    assert all(map(has_letter, ["½ a", "ß", "語", "3é"]))
