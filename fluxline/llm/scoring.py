@@ -46,7 +46,7 @@ class WordClasses(dict):
 
     def __missing__(self, word: bytes) -> int:
         found = self.first + zlib.crc32(word[-2:]) % self.endings
-        if len(self) < 400_000:
+        if len(self) < 200_000:
             self[word] = found
         return found
 
@@ -165,7 +165,7 @@ def count_pairs(texts: DataFrame, known: Vocabulary) -> np.ndarray:
             line = np.concatenate(parts)
             waiting.append(line[:-1] * size_of + line[1:])
             size += len(line)
-            if size > 2_000_000:
+            if size > 500_000:
                 total += np.bincount(np.concatenate(waiting), minlength=size_of**2)
                 waiting, size = [], 0
         if waiting:
@@ -256,7 +256,7 @@ def neighbour_table(texts: DataFrame, known: Vocabulary) -> DataFrame:
                 line[-1] = end
                 lines.append(line)
                 words += own
-            if len(words) > 2_000_000:
+            if len(words) > 500_000:
                 yield batch()
                 lines, words = lines[:1], []
         if words:
@@ -355,22 +355,26 @@ def score_texts(docs: DataFrame, words: DataFrame, known: Vocabulary, model: Cla
     base = np.log10((np.append(known.counts, known.ends) + 1) / every)
     inside = np.log10(np.append(known.counts, 0) + 1.0)
     inside[:n_head] = inside[-1] = 0
-    shared = docs.sparkSession.sparkContext.broadcast((known.words, known.head, base, inside, scores.astype(np.float32), vectors, shift, model.before, model.after))
+    class_by_ending = lambda word: first + zlib.crc32(word[-2:]) % endings
+    shared = docs.sparkSession.sparkContext.broadcast((known.words, base, inside, scores.astype(np.float32), vectors, shift, model.before, model.after))
     end_known = int(known.ends > 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, head, base, inside, scores, vectors, shift, before, after = shared.value
-        place = {w: i for i, w in enumerate(words)}.get
-        classes = WordClasses(head, first, endings)
+        words, base, inside, scores, vectors, shift, before, after = shared.value
+        place = {w: i for i, w in enumerate(words)}
+        # The place after the last word is the text's end.
+        class_of = np.array([*range(n_head), *(class_by_ending(w) for w in words[n_head:]), end], np.int32)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
                 rows, rest, left, right, ends = [], [], [], [], [0]
                 for text in part.column(1).to_pylist():
                     tokens = (text or b"").lower().split()
-                    found = np.array([*(place(w, -1) for w in tokens), len(words)], np.int64)
-                    line = np.array([end, *map(classes.__getitem__, tokens), end], np.int64)
+                    found = np.fromiter((place.get(w, -1) for w in tokens), np.int32, len(tokens))
+                    found = np.append(found, np.int32(len(words)))
                     unknown = np.flatnonzero(found == -1)
+                    line = np.append(np.int32(end), class_of[found])
+                    line[unknown + 1] = [class_by_ending(tokens[i]) for i in unknown]
                     own = np.flatnonzero((found >= n_head) & (found < len(words)))
                     rest += [tokens[i] for i in unknown]
                     left += line[unknown].tolist()
