@@ -5,17 +5,17 @@ from fluxline.functions.numeric import (
     rounded_mean,
     round_half_away,
 )
-from fluxline.functions.json import CORRUPT_FIELD, is_json_object, number_as_sent, parse_with_flag, text_or_null
+from fluxline.functions.json import field, is_json_object, number_as_sent, parse_object, text_or_null
 from fluxline.functions.time import epoch_seconds, epoch_to_second
 
 __all__ = [
-    "CORRUPT_FIELD",
     "epoch_seconds",
     "epoch_to_second",
+    "field",
     "number_as_sent",
     "number_or_null",
     "is_json_object",
-    "parse_with_flag",
+    "parse_object",
     "rounded_mean",
     "round_half_away",
     "text_or_null",

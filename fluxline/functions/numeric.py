@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sums of doubles differ in their last digits with the order of the rows.
-# Rounding to this many places first makes a mean the same in any order.
-STABLE_PLACES = 9
+# Rounding to this many places first makes a mean at a tie the same in any order.
+STABLE_PLACES = 12
 
 
 def number_or_null(c: Column) -> Column:

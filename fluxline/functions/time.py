@@ -12,7 +12,7 @@ LARGEST_SECOND = 9.2e12
 
 def epoch_to_second(epoch: Column) -> Column:
     """Fractional epoch seconds cut to a whole-second timestamp; null if no timestamp can hold them."""
-    whole = F.floor(F.when(~F.isnan(epoch) & (F.abs(epoch) < F.lit(LARGEST_SECOND)), epoch))
+    whole = F.when(~F.isnan(epoch) & (F.abs(epoch) < F.lit(LARGEST_SECOND)), epoch).cast("long")
     return F.timestamp_seconds(whole)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from fluxline.functions.json import is_json_object, number_as_sent, parse_with_flag, text_or_null
+from fluxline.functions.json import field, is_json_object, number_as_sent, parse_object, text_or_null
 from fluxline.functions.time import epoch_to_second
 
 # Identity of one topic message.
@@ -145,7 +145,7 @@ def parse_feed(
     columns carried along (default: identity and broker time).
     """
     schema = reading_schema(measures, metadata)
-    parsed = parse_with_flag(F.col("msg_value").cast("string"), schema)
+    parsed = parse_object(F.col("msg_value").cast("string"), schema)
     groups = [f.name for f in schema.fields]
     carried = keep if keep is not None else ["topic", "kafka_partition", "kafka_offset", "broker_ts"]
     # The parse is produced by a generator so that later filters on its
@@ -157,15 +157,16 @@ def parse_feed(
     text = F.col("msg_value").cast("string")
     cols.append(is_json_object(F.col("_msg"), text).alias("is_object"))
     if "timestamp" in meta_fields:
-        ts = number_as_sent(F.col("_msg.metadata.timestamp"), text, "timestamp")
+        ts = number_as_sent(F.col("_msg"), text, "metadata.timestamp")
         cols += [ts.alias("ts_epoch"), epoch_to_second(ts).alias("event_time")]
     for name in ("reactor_id", "status", "sensor_group"):
         if name in meta_fields:
-            cols.append(text_or_null(F.col(f"_msg.metadata.{name}")).alias(name))
+            cols.append(text_or_null(field(F.col("_msg"), f"metadata.{name}")).alias(name))
     wanted = MEASURES if measures is None else [m for m in MEASURES if m in set(measures)]
     for m in wanted:
-        value = F.col(f"_msg.{MEASURE_GROUP[m]}.{m}")
-        cols.append((value if MEASURE_TYPES[m] == IntegerType() else number_as_sent(value, text, m)).alias(m))
+        path = f"{MEASURE_GROUP[m]}.{m}"
+        read = field(F.col("_msg"), path) if MEASURE_TYPES[m] == IntegerType() else number_as_sent(F.col("_msg"), text, path)
+        cols.append(read.alias(m))
     return staged.select(*cols)
 
 

@@ -64,3 +64,21 @@ def test_commands(spark):
     assert [found[i].is_valid for i in sorted(found)] == [True, True, False, False, True, False, True]
     assert found[0].rods_out == 7.5 and math.isnan(found[1].boron)
     assert (found[4].safety_system, found[4].boron) == ("scram ", -3.0)
+
+
+def test_text_behind_an_object_is_no_object(spark):
+    behind = [" garbage}", '{"b": 2}', ', {"b": 2}', ', "b": 2', "]", "], [{}", "}", ","]
+    object_ = '{"metadata": {"timestamp": 5}}'
+    found = decode_messages(feed_of(spark, [object_ + x for x in behind] + [object_])).collect()
+    assert [r.kafka_offset for r in found] == [len(behind)]
+
+
+def test_numbers_are_looked_up_in_their_own_group(spark):
+    values = [
+        '{"metadata": {"timestamp": NaN}, "extra": {"timestamp": "x"}}', '{"metadata": {"timestamp": "NaN"}, "extra": {"timestamp": NaN}}',
+        '{"metadata": {"timestamp": -1.5}}', '{"metadata": {"timestamp": -0.5}}',
+    ]
+    nan, text, before, just_before = decode_messages(feed_of(spark, values)).selectExpr("*", "unix_seconds(event_time) AS s").orderBy("kafka_offset").collect()
+    assert math.isnan(nan.ts_epoch) and text.ts_epoch is None
+    # Fractions are cut off, also before 1970.
+    assert (before.s, just_before.s) == (-1, 0)
