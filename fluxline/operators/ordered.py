@@ -132,21 +132,23 @@ def running(
     order: list[Column | str],
     aggs: dict[str, tuple[str, Column]],
     inclusive: bool = True,
+    before: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add running aggregates per key in order.
 
     ``aggs`` maps an output name to ``("max" | "min" | "sum", expression)``.
     Running maxima of structs give "latest value so far" scans, e.g.
     ``("max", when(flag, struct(pos, value)))``.  With ``inclusive=False``
-    the current row is left out.  ``df`` must carry the slice column.
+    the current row is left out, as it always is from the outputs in ``before``.
+    ``df`` must carry the slice column.
     """
     fn = {"max": F.max, "min": F.min, "sum": F.sum}
     w = _local_window(keys, order)
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    frame = lambda name: w.rowsBetween(Window.unboundedPreceding, 0 if inclusive and name not in before else -1)
     local = df
     for name, (kind, expr) in aggs.items():
         local = local.withColumn(f"_src_{name}", expr)
-        local = local.withColumn(f"_loc_{name}", fn[kind](f"_src_{name}").over(frame))
+        local = local.withColumn(f"_loc_{name}", fn[kind](f"_src_{name}").over(frame(name)))
     summary = local.groupBy(*keys, SLICE).agg(
         *[fn[kind](f"_src_{name}").alias(f"_sum_{name}") for name, (kind, _) in aggs.items()]
     )

@@ -77,8 +77,12 @@ def trigger(policy: SafetyPolicy = SafetyPolicy()) -> tuple[Column, Column]:
     return action, reason
 
 
-def with_state(guarded: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> DataFrame:
-    """Add ``trigger``, ``trigger_reason`` and ``state`` (the action in force after each reading)."""
+def with_state(guarded: DataFrame, policy: SafetyPolicy = SafetyPolicy(), keys: tuple[str, ...] = ("reactor_id",)) -> DataFrame:
+    """Add ``trigger``, ``trigger_reason``, ``state`` and ``previous``: the action in force after and before each reading.
+
+    The state before a reading follows from the same maxima without that reading,
+    so one scan gives both.  Thresholds of ``policy`` may be columns that are fixed per ``keys``.
+    """
     action, reason = trigger(policy)
     warm = F.col("row_no") > policy.warmup_rows
     staged = guarded.withColumn("trigger", F.when(warm, action)).withColumn(
@@ -87,45 +91,30 @@ def with_state(guarded: DataFrame, policy: SafetyPolicy = SafetyPolicy()) -> Dat
     quiet = warm & F.col("trigger").isNull()
     dump_release = quiet & (F.col("pressure_mpa") <= policy.dump_release_pressure_at_most)
     boron_release = quiet & (F.col("neutron_flux_pct") <= policy.boron_release_flux_at_most)
-    scanned = running(
-        staged,
-        ["reactor_id"],
-        ARRIVAL_ORDER,
-        {
-            "_last_trigger": (
-                "max",
-                F.when(F.col("trigger").isNotNull(), F.struct(F.col("row_no").alias("at"), F.col("trigger").alias("v"))),
-            ),
-            "_last_dump_release": ("max", F.when(dump_release, F.col("row_no"))),
-            "_last_boron_release": ("max", F.when(boron_release, F.col("row_no"))),
-        },
-    )
-    at, kind = F.col("_last_trigger.at"), F.col("_last_trigger.v")
-    released = ((kind == "STEAM_DUMP") & (F.col("_last_dump_release") > at)) | (
-        (kind == "EMERGENCY_BORON") & (F.col("_last_boron_release") > at)
-    )
-    state = F.when(kind.isNull(), F.lit("NONE")).when(F.coalesce(released, F.lit(False)), F.lit("NONE")).otherwise(kind)
+    latest = {
+        "trigger": F.when(F.col("trigger").isNotNull(), F.struct(F.col("row_no").alias("at"), F.col("trigger").alias("v"))),
+        "dump": F.when(dump_release, F.col("row_no")),
+        "boron": F.when(boron_release, F.col("row_no")),
+    }
+    aggs = {f"_{when}_{name}": ("max", value) for when in ("now", "past") for name, value in latest.items()}
+    scanned = running(staged, list(keys), ARRIVAL_ORDER, aggs, before=tuple(x for x in aggs if x.startswith("_past")))
+
+    def state(when: str) -> Column:
+        at, kind = F.col(f"_{when}_trigger.at"), F.col(f"_{when}_trigger.v")
+        released = ((kind == "STEAM_DUMP") & (F.col(f"_{when}_dump") > at)) | ((kind == "EMERGENCY_BORON") & (F.col(f"_{when}_boron") > at))
+        return F.when(kind.isNull() | F.coalesce(released, F.lit(False)), F.lit("NONE")).otherwise(kind)
+
+    kind = F.col("_now_trigger.v")
     release_reason = (
         F.when(kind == "STEAM_DUMP", F.format_string("pressure back to %.3f MPa", F.col("pressure_mpa")))
         .when(kind == "EMERGENCY_BORON", F.format_string("flux back to %.3f %%", F.col("neutron_flux_pct")))
     )
-    out = scanned.withColumn("state", state).withColumn("_release_reason", release_reason)
-    return materialize_columns(out.drop("_last_trigger", "_last_dump_release", "_last_boron_release"))
-
-
-def with_previous_state(states: DataFrame) -> DataFrame:
-    """Add ``previous``: the state after the unit's previous reading ('NONE' before the first)."""
-    numbered = number_rows(
-        states.withColumnRenamed("row_no", "_row_no_kept"),
-        ["reactor_id"], ARRIVAL_ORDER, lag_cols=["state"], lags=(1,), row_col="_renumbered",
-    )
-    return numbered.withColumnRenamed("_row_no_kept", "row_no").drop("_renumbered").withColumn(
-        "previous", F.coalesce(F.col("state_lag1"), F.lit("NONE"))
-    ).drop("state_lag1")
+    out = scanned.withColumns({"state": state("now"), "previous": state("past"), "_release_reason": release_reason})
+    return materialize_columns(out.drop(*aggs))
 
 
-def transitions(states_with_previous: DataFrame) -> DataFrame:
+def transitions(states: DataFrame) -> DataFrame:
     """Readings after which the action changed, with the reason for the change."""
-    changed = states_with_previous.filter(F.col("state") != F.col("previous"))
+    changed = states.filter(F.col("state") != F.col("previous"))
     reason = F.when(F.col("trigger") == F.col("state"), F.col("trigger_reason")).otherwise(F.col("_release_reason"))
     return changed.withColumn("reason", reason)

@@ -204,7 +204,7 @@ def breach_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.select(*ID, "ts_epoch", "pressure_mpa", "temp_hot_c", "breaches")
 
 
-def _forecast_alerts(elig: DataFrame) -> DataFrame:
+def throttled_forecasts(elig: DataFrame) -> DataFrame:
     cols = [*ID, "broker_ts", "ts_epoch", "value", "slope", "limit_value", "eta_s", "kind"]
     press = tr.pressure_forecasts(elig, LIMITS).select(*cols).withColumn("channel", F.lit("pressure"))
     temp = tr.temperature_forecasts(elig, LIMITS).select(*cols).withColumn("channel", F.lit("temperature"))
@@ -216,7 +216,7 @@ def _forecast_alerts(elig: DataFrame) -> DataFrame:
 
 def forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast alerts after the five-second throttle shared by RAPID and CREEPING per signal."""
-    alerts = _forecast_alerts(_eligible(spark, data_dir))
+    alerts = throttled_forecasts(_eligible(spark, data_dir))
     return alerts.select(
         "reactor_id", "kafka_partition", "kafka_offset", "channel", "ts_epoch", "value", "slope",
         "limit_value", "eta_s", "kind",
@@ -259,7 +259,7 @@ def all_trend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("double").alias("value"), F.lit(None).cast("double").alias("slope"),
         F.lit(None).cast("double").alias("limit_value"), F.lit(None).cast("double").alias("eta_s"), "breaches",
     )
-    fc = _forecast_alerts(elig).select(
+    fc = throttled_forecasts(elig).select(
         *ID, "ts_epoch", F.col("channel").alias("signal"), "kind", "value", "slope", "limit_value", "eta_s",
         F.lit(None).cast("array<string>").alias("breaches"),
     )
@@ -313,7 +313,7 @@ def unit_throttle_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     place = ["reactor_id", *ARRIVAL_ORDER, "ts_epoch"]
     alerts = unite([
         _breach_alerts(sloped).select(*place, breach),
-        _forecast_alerts(elig).select(*place, warning),
+        throttled_forecasts(elig).select(*place, warning),
         _recovery_alerts(elig).select(*place, recovery),
     ])
     key = ["reactor_id", "channel"]
@@ -330,7 +330,7 @@ def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast alert with whether, and after how long, its limit was reached within its horizon."""
     checkpoint_root(spark)
     sloped = _sloped(spark, data_dir).checkpoint()
-    found = tr.next_breach(_forecast_alerts(tr.eligible_with_direction(sloped, LIMITS)), sloped, LIMITS)
+    found = tr.next_breach(throttled_forecasts(tr.eligible_with_direction(sloped, LIMITS)), sloped, LIMITS)
     return found.select(
         "kafka_partition", "kafka_offset", "channel", "reactor_id", "kind", "limit_value", "eta_s", "actual_s",
         F.col("actual_s").isNotNull().alias("came_true"),
