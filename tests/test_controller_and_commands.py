@@ -36,7 +36,7 @@ def test_controller_holds_and_releases(spark):
     states = sf.with_state(sf.with_guarded_slope(_readings(spark, rows)))
     got = [r.state for r in states.orderBy("kafka_offset").collect()][15:]
     assert got == ["STEAM_DUMP", "STEAM_DUMP", "NONE", "SCRAM", "SCRAM", "EMERGENCY_BORON", "NONE"]
-    changes = sf.transitions(sf.with_previous_state(states)).orderBy("kafka_offset").collect()
+    changes = sf.transitions(states).orderBy("kafka_offset").collect()
     assert [c.kafka_offset for c in changes] == [15, 17, 18, 20, 21]
 
 
