@@ -87,8 +87,53 @@ def stitch(frames: list[DataFrame]) -> DataFrame:
     return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
-def level_map(history: DataFrame) -> Column:
-    """Aggregate building the level-to-count map, zero counts included."""
-    return F.create_map(*[
-        x for lvl in RISK_LEVELS for x in (F.lit(lvl), F.count_if(F.col("risk_level") == lvl))
-    ])
+def summary_parts(history: DataFrame, rules: RuleSet, order: list[str], columns: list[str], n: int) -> DataFrame:
+    """One row of statistics that :func:`merge_summaries` can add to others.
+
+    It holds totals, extremes, the count of every level, each rule's count and
+    first entry in ``order``, and the last ``n`` entries with ``columns``.
+    """
+    fired = []
+    for r in rules.rules:
+        hit = F.array_contains("triggered_rules", r.rule_id)
+        fired += [F.count_if(hit).alias(f"fired_{r.rule_id}"), F.min(F.when(hit, F.struct(*order))).alias(f"first_{r.rule_id}")]
+    totals = history.agg(
+        F.count(F.lit(1)).alias("total_events"), F.sum(F.col("score").cast("long")).alias("sum_score"),
+        F.max("score").alias("max_score"), F.min("score").alias("min_score"),
+        *[F.count_if(F.col("risk_level") == level).alias(f"level_{level}") for level in RISK_LEVELS], *fired,
+    )
+    last = history.orderBy(*[F.col(c).desc() for c in order]).limit(n)
+    return stitch([totals, last.agg(F.array_sort(F.collect_list(F.struct(*order, *columns))).alias("recent"))])
+
+
+def merge_summaries(parts: DataFrame, n: int) -> DataFrame:
+    """Add up rows of :func:`summary_parts` over disjoint entries; the order of the rows doesn't matter."""
+    def merged(c: str) -> Column:
+        if c == "recent":
+            every = F.array_sort(F.flatten(F.collect_list(c)))
+            return F.slice(every, F.greatest(F.size(every) - n + 1, F.lit(1)), n)
+        return F.max(c) if c == "max_score" else F.min(c) if c == "min_score" or c.startswith("first_") else F.sum(c)
+
+    return parts.agg(*[merged(c).alias(c) for c in parts.columns])
+
+
+def statistics_report(summary: DataFrame, rules: RuleSet, columns: list[str], k: int) -> DataFrame:
+    """The report of a summary row: mean, extremes, levels, the ``k`` most-fired rules and the latest entries.
+
+    The mean is rounded half to even at 2 places.  Equally frequent rules stand in the order
+    in which they first fired, then in rule order.
+    """
+    ranked = F.array_sort(F.filter(F.array(*[
+        F.struct(
+            (-F.col(f"fired_{r.rule_id}")).alias("less"), F.col(f"first_{r.rule_id}").alias("first"),
+            F.lit(r.order).alias("place"), F.lit(r.rule_id).alias("rule_id"),
+        ) for r in rules.rules
+    ]), lambda e: e["less"] < 0))
+    levels = F.create_map(*[x for level in RISK_LEVELS for x in (F.lit(level), F.col(f"level_{level}"))])
+    return summary.select(
+        "total_events",
+        F.when(F.col("total_events") > 0, F.bround(F.col("sum_score") / F.col("total_events"), 2)).alias("average_score"),
+        "max_score", "min_score", levels.alias("risk_distribution"),
+        F.transform(F.slice(ranked, 1, k), lambda e: F.struct(e["rule_id"].alias("rule_id"), (-e["less"]).alias("count"))).alias("top_rules"),
+        F.transform("recent", lambda e: F.struct(*[e[c].alias(c) for c in columns])).alias("recent_events"),
+    )
