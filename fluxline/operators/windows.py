@@ -47,20 +47,31 @@ def window_partials() -> list:
     """Mergeable aggregates of each window; nulls and NaN are left out."""
     parts = []
     for out, m in _MEANS.items():
-        parts.append(F.avg(number_or_null(F.col(m))).alias(f"_avg_{out}"))
+        value = number_or_null(F.col(m))
+        parts += [F.sum(value).alias(f"_sum_{out}"), F.count(value).alias(f"_count_{out}")]
     for out, (fn, m) in _EXTREMES.items():
         parts.append(fn(number_or_null(F.col(m))).alias(f"_ext_{out}"))
     parts.append(F.count("reactor_id").alias("events_count"))
     return parts
 
 
+def merge_window_partials(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add up partial aggregates of disjoint readings, one row for each value of ``keys``."""
+    def merged(c: str):
+        extreme = _EXTREMES.get(c.removeprefix("_ext_"))
+        return (extreme[0] if extreme else F.sum)(c).alias(c)
+
+    return parts.groupBy(*keys).agg(*[merged(c) for c in parts.columns if c not in keys])
+
+
 def finish_window_columns(spec: WindowSpec = WindowSpec()) -> list:
     """Final rounded columns computed from :func:`window_partials`."""
     cols = []
     for out in WINDOW_COLUMNS[3:-1]:
         places = spec.places[out]
         if out in _MEANS:
-            cols.append(rounded_mean(F.col(f"_avg_{out}"), places).alias(out))
+            mean = F.when(F.col(f"_count_{out}") > 0, F.col(f"_sum_{out}") / F.col(f"_count_{out}"))
+            cols.append(rounded_mean(mean, places).alias(out))
         else:
             cols.append(round_half_away(F.col(f"_ext_{out}"), places).alias(out))
     return cols

@@ -7,6 +7,8 @@ with its own checkpoint, and returns the sink's whole content.  Both lie under
 resumes where it stopped: messages already processed are neither re-read nor
 re-written.
 
+``feed`` may be any stream with the landed table's columns, such as a live topic
+from :func:`fluxline.streaming.source.read_topic`; it then takes the table's place.
 ``files_per_batch`` bounds how many of the table's files a micro-batch takes.
 Jobs whose result follows the order of arrival take all files at once unless
 it is given; give it where files land in that order, as from a live topic.
@@ -16,24 +18,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fluxline.config import SafetyPolicy, TrendLimits, WindowSpec
 from fluxline.operators.safety import CONTROLLER_MEASURES
 from fluxline.operators.scoring import load_rules, score_events
-from fluxline.operators.windows import WINDOW_COLUMNS, WINDOW_MEASURES, finish_window_columns, window_partials
+from fluxline.operators.windows import (
+    WINDOW_COLUMNS, WINDOW_MEASURES, finish_window_columns, merge_window_partials, window_partials,
+)
 from fluxline.session import fresh_folder, path_exists
 from fluxline.sources.encode import encode_readings
 from fluxline.sources.feed import FLAT_COLUMNS, MESSAGE_ID, parse_feed
 from fluxline.streaming import sinks
 from fluxline.streaming.source import replay_table
 from fluxline.streaming.stateful import run_controller, run_trend
+from fluxline.streaming.versions import is_complete, newest_parts
 
 
 # Files in a micro-batch of the jobs that take messages in any order.
 FILES_PER_BATCH = 256
 
 
+def messages(spark: SparkSession, data_dir: str, feed: DataFrame | None, files_per_batch: int | None) -> DataFrame:
+    """The given stream of messages, or else a replay of the landed table."""
+    return replay_table(spark, data_dir, max_files_per_trigger=files_per_batch) if feed is None else feed
+
+
 def distinct_stream(stream: DataFrame, within: str | None = None) -> DataFrame:
     """Pass each topic message once, whichever micro-batch a copy arrives in.
 
@@ -63,31 +73,34 @@ def _run(stream: DataFrame, mode: str, name: str, sink_factory, spark: SparkSess
 
 
 def feed_decode_stream(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Decode and flatten every distinct message, printing each micro-batch with its id.
 
     A value that is not a JSON object yields a row whose reading columns are null.
     """
-    parsed = parse_feed(replay_table(spark, data_dir, max_files_per_trigger=files_per_batch), metadata=["timestamp", "reactor_id", "status"])
+    parsed = parse_feed(messages(spark, data_dir, feed, files_per_batch), metadata=["timestamp", "reactor_id", "status"])
     out = _run(distinct_stream(parsed).select(*FLAT_COLUMNS), "append", "decoded", sinks.show_batches_sink, spark, root)
     return spark.read.parquet(out).select(*FLAT_COLUMNS)
 
 
 def stream_feed_dedup(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Each topic message once, remembered across micro-batches and restarts."""
-    messages = distinct_stream(replay_table(spark, data_dir, max_files_per_trigger=files_per_batch))
-    return spark.read.parquet(_run(messages, "append", "dedup", sinks.parquet_sink, spark, root))
+    distinct = distinct_stream(messages(spark, data_dir, feed, files_per_batch))
+    return spark.read.parquet(_run(distinct, "append", "dedup", sinks.parquet_sink, spark, root))
 
 
 def stream_quarantine(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Malformed messages routed to a quarantine sink; readable ones go on elsewhere."""
     parsed = parse_feed(
-        replay_table(spark, data_dir, max_files_per_trigger=files_per_batch), measures=[], metadata=[],
+        messages(spark, data_dir, feed, files_per_batch), measures=[], metadata=[],
         keep=[*MESSAGE_ID, "broker_ts", "msg_key", "msg_value"],
     )
     rejects = distinct_stream(parsed.filter(~F.col("is_object"))).select(
@@ -110,22 +123,23 @@ def window_aggregates(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> D
     )
 
 
-def window_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    stream = replay_table(spark, data_dir, max_files_per_trigger=files_per_batch)
+def window_stream(spark: SparkSession, data_dir: str, feed: DataFrame | None, files_per_batch: int | None) -> DataFrame:
+    stream = messages(spark, data_dir, feed, files_per_batch)
     return window_aggregates(decoded_stream(stream, WINDOW_MEASURES, ["timestamp", "reactor_id"]))
 
 
-def window_report_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def window_report_stream(spark: SparkSession, data_dir: str, root: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Window aggregates kept current, the whole table re-emitted each trigger (late rows counted)."""
-    out = _run(window_stream(spark, data_dir, FILES_PER_BATCH), "complete", "windows", sinks.latest_table_sink, spark, root)
+    out = _run(window_stream(spark, data_dir, feed, FILES_PER_BATCH), "complete", "windows", sinks.latest_table_sink, spark, root)
     return spark.read.parquet(out).select(*WINDOW_COLUMNS)
 
 
 def window_stats_late_drop(
-    spark: SparkSession, data_dir: str, mode: str = "append", root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, mode: str = "append", root: str | None = None, files_per_batch: int | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Window aggregates in append (or update) mode: rows behind the watermark are dropped."""
-    windows = window_stream(spark, data_dir, files_per_batch)
+    windows = window_stream(spark, data_dir, feed, files_per_batch)
     sink = sinks.parquet_sink if mode == "append" else sinks.batch_table_sink
     out = _run(windows, mode, "windows-final", sink, spark, root)
     return spark.read.schema(windows.schema).parquet(out).select(*WINDOW_COLUMNS)
@@ -133,11 +147,7 @@ def window_stats_late_drop(
 
 def window_table(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
     """The stored windows: each day's newest version, of those written by batches before ``before``."""
-    versions = spark.read.schema(StructType([*schema.fields, StructField("batch", LongType())])).parquet(path)
-    if before is not None:
-        versions = versions.filter(F.col("batch") < before)
-    newest = versions.groupBy("window_date").agg(F.max("batch").alias("batch"))
-    return versions.join(newest, ["window_date", "batch"]).drop("batch")
+    return newest_parts(spark, path, schema, "window_date", before)
 
 
 def merge_window_rows(folder: str):
@@ -166,14 +176,15 @@ def merge_window_rows(folder: str):
 
 
 def window_stats_upsert(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Keep a stored window table current by merging each micro-batch's updated windows.
 
     Readings behind the watermark of an earlier micro-batch no longer count.
     """
     folder = root or fresh_folder(spark, "window-table")
-    windows = window_stream(spark, data_dir, files_per_batch)
+    windows = window_stream(spark, data_dir, feed, files_per_batch)
     sinks.run_available(windows, "update", f"{folder}/checkpoint", lambda w: w.foreachBatch(merge_window_rows(folder)))
     schema = StructType([*windows.select(*WINDOW_COLUMNS).schema.fields, StructField("window_date", DateType())])
     return window_table(spark, f"{folder}/table", schema).select(*WINDOW_COLUMNS)
@@ -196,18 +207,18 @@ def scored_stream(readings: DataFrame, rules) -> DataFrame:
     return score_events(named, rules).withColumn("received_at", F.current_timestamp())
 
 
-def stream_score_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_score_append(spark: SparkSession, data_dir: str, root: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Score the stream and append each result to the history once, also across restarts."""
     rules = load_rules(spark, data_dir)
-    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    stream = messages(spark, data_dir, feed, FILES_PER_BATCH)
     scored = scored_stream(decoded_stream(stream, scored_measures(rules), ["reactor_id"]), rules).select(*HISTORY_COLUMNS)
     out = _run(scored, "append", "history", sinks.parquet_sink, spark, root)
     return spark.read.parquet(out).select(*HISTORY_COLUMNS)
 
 
-def score_feed_to_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def score_feed_to_history(spark: SparkSession, data_dir: str, root: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Score every decoded reading and append it to the append-only score history."""
-    return stream_score_append(spark, data_dir, root)
+    return stream_score_append(spark, data_dir, root, feed)
 
 
 def running_stats(scored: DataFrame, rules) -> DataFrame:
@@ -225,10 +236,10 @@ def running_stats(scored: DataFrame, rules) -> DataFrame:
     )
 
 
-def running_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def running_stats_stream(spark: SparkSession, data_dir: str, root: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Totals, level counts, score extremes and per-rule counts, in complete mode."""
     rules = load_rules(spark, data_dir)
-    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    stream = messages(spark, data_dir, feed, FILES_PER_BATCH)
     stats = running_stats(scored_stream(decoded_stream(stream, scored_measures(rules), ["reactor_id"]), rules), rules)
     out = _run(stats, "complete", "running-stats", sinks.latest_table_sink, spark, root)
     return spark.read.parquet(out).select(
@@ -249,55 +260,104 @@ def complete_readings(stream: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def stream_safety_controller(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Run the controller per unit over the stream, writing one command record per change."""
-    stream = replay_table(spark, data_dir, max_files_per_trigger=files_per_batch)
+    stream = messages(spark, data_dir, feed, files_per_batch)
     changes = run_controller(complete_readings(stream, CONTROLLER_MEASURES), SafetyPolicy())
     return spark.read.parquet(_run(changes, "append", "commands", sinks.parquet_sink, spark, root))
 
 
 def stream_trend_alerts(
-    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole trend analyser per unit over the stream, carrying its state across batches."""
-    stream = replay_table(spark, data_dir, max_files_per_trigger=files_per_batch)
+    stream = messages(spark, data_dir, feed, files_per_batch)
     alerts = run_trend(complete_readings(stream, ["pressure_mpa", "temp_hot_c"]), TrendLimits())
     return spark.read.parquet(_run(alerts, "append", "trend-alerts", sinks.parquet_sink, spark, root))
 
 
-def multi_output_stream_restart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+WINDOW_INPUT = ", ".join(["event_time timestamp", "reactor_id string", *(f"{m} double" for m in WINDOW_MEASURES)])
+WINDOW_KEYS = ["window_date", "window_start", "window_end", "reactor_id"]
+
+
+def window_parts(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
+    """Partial aggregates of every window that the readings fall in, with the window's day."""
+    grouped = readings.filter(F.col("event_time").isNotNull()).groupBy(F.window("event_time", spec.duration).alias("_w"), "reactor_id")
+    parts = grouped.agg(*window_partials())
+    return parts.select(
+        F.to_date("_w.start").alias("window_date"), F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+        "reactor_id", *parts.columns[2:],
+    )
+
+
+def write_outputs(folder: str, rules, rows_shown: int = 20):
+    """foreachBatch function writing one decoded batch to the display, the window table and the score history.
+
+    The batch is stored once, as the display's rows, and the other outputs read
+    it from there.  A repeated batch stores the same rows again, which also
+    completes the record of seen messages.  The folder that each other output
+    has for the batch tells whether it was written, so a batch that was stopped
+    between two outputs goes on with the missing ones.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        at = {name: f"{folder}/{name}/batch={batch_id}" for name in ("display", "windows", "history")}
+        batch.write.mode("overwrite").parquet(at["display"])
+        readings = spark.read.schema(batch.schema).parquet(at["display"])
+        if not is_complete(spark, at["windows"]):
+            parts = window_parts(readings)
+            if path_exists(spark, f"{folder}/windows"):
+                days = [r.window_date for r in parts.select("window_date").distinct().collect()]
+                stored = window_table(spark, f"{folder}/windows", parts.schema, before=batch_id)
+                parts = merge_window_partials(parts.unionByName(stored.where(F.col("window_date").isin(days))), WINDOW_KEYS)
+            parts.write.mode("overwrite").partitionBy("window_date").parquet(at["windows"])
+        if not is_complete(spark, at["history"]):
+            scored_stream(readings, rules).select(*HISTORY_COLUMNS).write.mode("overwrite").parquet(at["history"])
+        print(f"-------- batch {batch_id}: {readings.count()} rows --------")
+        readings.show(rows_shown, truncate=False)
+
+    return write
+
+
+def stored_windows(spark: SparkSession, root: str) -> DataFrame:
+    """The window report over all batches that :func:`multi_output_stream_restart` wrote under ``root``."""
+    schema = window_parts(spark.createDataFrame([], WINDOW_INPUT)).schema
+    return window_table(spark, f"{root}/windows", schema).select(
+        "window_start", "window_end", "reactor_id", *finish_window_columns(), "events_count"
+    )
+
+
+def multi_output_stream_restart(
+    spark: SparkSession, data_dir: str, root: str | None = None, files_per_batch: int = FILES_PER_BATCH,
+    feed: DataFrame | None = None,
+) -> DataFrame:
     """One decoded stream feeding a batch display, a window table and the score history at once.
 
-    Each output has its own checkpoint under ``root`` and resumes from it, so
-    one that was stopped catches up without disturbing the others.  The
-    returned rows are the score history, which holds each message once.
+    Messages are read, decoded and freed of replays once for all outputs.  After
+    a stop each output goes on behind the last batch it wrote.  The returned
+    rows are the score history, which holds each message once.
     """
     rules = load_rules(spark, data_dir)
     folder = root or fresh_folder(spark, "outputs")
-    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
     measures = sorted({*scored_measures(rules), *WINDOW_MEASURES})
-    readings = decoded_stream(stream, measures, ["timestamp", "reactor_id"])
-    outputs = {
-        "display": (readings.drop("topic", "is_object"), "append", sinks.show_batches_sink),
-        "windows": (window_aggregates(readings), "complete", sinks.latest_table_sink),
-        "history": (scored_stream(readings, rules).select(*HISTORY_COLUMNS), "append", sinks.parquet_sink),
-    }
-    sinks.wait_for_all([
-        sinks.start_available(rows, mode, f"{folder}/{name}-checkpoint", sink(f"{folder}/{name}"))
-        for name, (rows, mode, sink) in outputs.items()
-    ])
-    return spark.read.parquet(f"{folder}/history").select(*HISTORY_COLUMNS)
+    readings = decoded_stream(messages(spark, data_dir, feed, files_per_batch), measures, ["timestamp", "reactor_id"]).drop("topic", "is_object")
+    sinks.run_available(readings, "append", f"{folder}/checkpoint", lambda w: w.foreachBatch(write_outputs(folder, rules)))
+    history = scored_stream(readings, rules).select(*HISTORY_COLUMNS)
+    return spark.read.schema(history.schema).parquet(f"{folder}/history").select(*HISTORY_COLUMNS)
 
 
-def publish_readings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def publish_readings(spark: SparkSession, data_dir: str, root: str | None = None, feed: DataFrame | None = None) -> DataFrame:
     """Encode decoded readings as keyed messages and publish them.
 
     With a broker, :func:`fluxline.streaming.source.write_topic` sends them to
     a topic.  Here the messages are published to a topic-shaped Parquet
     folder (key, value) through the same streaming path, then read back.
     """
-    stream = replay_table(spark, data_dir, max_files_per_trigger=FILES_PER_BATCH)
+    stream = messages(spark, data_dir, feed, FILES_PER_BATCH)
     flat = decoded_stream(stream, metadata=["timestamp", "reactor_id", "status"])
     encoded = encode_readings(flat.filter(F.col("reactor_id").isNotNull())).select(
         F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"),

@@ -27,8 +27,12 @@ def read_topic(
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    raw = reader.load()
-    return raw.select(
+    return landed_columns(reader.load())
+
+
+def landed_columns(messages: DataFrame) -> DataFrame:
+    """Messages as a topic reader gives them, under the landed table's column names."""
+    return messages.select(
         F.col("offset").alias("kafka_offset"),
         F.col("partition").alias("kafka_partition"),
         "topic",

@@ -7,6 +7,7 @@ import pytest
 from fluxline.plans import feed, streams
 from fluxline.session import fresh_folder
 from fluxline.sources.feed import decode_messages
+from fluxline.streaming.source import landed_columns
 
 
 def rows(df) -> list[str]:
@@ -78,11 +79,39 @@ def test_overlapping_merges_keep_each_reading_once(spark, small_tables):
     assert rows(feed.readings_upsert(spark, small_tables, table)) == rows(feed.decode_messages(spark, small_tables))
 
 
-def test_outputs_run_together_and_resume(spark, small_tables, landed):
+def test_outputs_share_one_decode_and_resume(spark, small_tables, landed):
     root = fresh_folder(spark, "outputs-test")
-    history = rows(streams.multi_output_stream_restart(spark, landed, root))
+    history = rows(streams.multi_output_stream_restart(spark, landed, root, files_per_batch=2))
     assert history == rows(streams.stream_score_append(spark, small_tables))
     assert rows(streams.multi_output_stream_restart(spark, landed, root)) == history
-    windows = spark.read.parquet(f"{root}/windows").select(*streams.WINDOW_COLUMNS)
-    assert rows(windows) == rows(feed.window_stats(spark, small_tables))
+    assert rows(streams.stored_windows(spark, root)) == rows(feed.window_stats(spark, small_tables))
     assert spark.read.parquet(f"{root}/display").count() == len(history)
+
+
+def test_stop_between_two_outputs(spark, small_tables, monkeypatch):
+    """The history fails once, after display and windows were written; the next run completes it and repeats nothing."""
+    root = fresh_folder(spark, "stopped-outputs-test")
+    whole = streams.scored_stream
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(streams, "scored_stream", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        streams.multi_output_stream_restart(spark, small_tables, root)
+    monkeypatch.setattr(streams, "scored_stream", whole)
+    history = rows(streams.multi_output_stream_restart(spark, small_tables, root))
+    assert history == rows(streams.stream_score_append(spark, small_tables))
+    assert rows(streams.stored_windows(spark, root)) == rows(feed.window_stats(spark, small_tables))
+
+
+@pytest.mark.parametrize("job", [streams.feed_decode_stream, streams.window_report_stream, streams.stream_safety_controller])
+def test_jobs_take_any_stream_of_messages(spark, small_tables, tmp_path, job):
+    """Files with a topic reader's columns stand for the live topic."""
+    topic = spark.read.parquet(f"{small_tables}/plant_feed.parquet").selectExpr(
+        "msg_key key", "msg_value value", "topic", "kafka_partition partition", "kafka_offset offset",
+        "broker_ts timestamp", "timestamp_type timestampType",
+    )
+    topic.write.parquet(f"{tmp_path}/topic")
+    live = landed_columns(spark.readStream.schema(topic.schema).parquet(f"{tmp_path}/topic"))
+    assert rows(job(spark, "nowhere", feed=live)) == rows(job(spark, small_tables))
