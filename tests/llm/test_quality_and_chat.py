@@ -6,6 +6,7 @@ import json
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from fluxline.llm.chat import format_chats
@@ -70,7 +71,7 @@ def test_results_follow_their_calls(spark):
         (None, None, None, None, None, None),
     ]
     messages = spark.createDataFrame(rows, f"conv_id long, turn long, role string, text string, calls array<{call}>, result_of string")
-    found = sorted(format_chats(messages, SCHEMAS).where("conv_id = 1").collect(), key=lambda r: (r.turn, r.place))
+    found = sorted(format_chats(messages, SCHEMAS).where("conv_id = 1").collect(), key=lambda r: (r.turn, r.position))
     assert [(r.turn, r.place, r.call_id, r.status) for r in found] == [
         (0, 0, None, "ok"), (2, 0, None, "ok"), (2, 1, "b", "ok"), (2, 2, "a", "ok"), (4, 0, "z", "unlinked"),
         (5, 0, None, "invalid call"), (5, 1, "c", "ok"), (7, 0, None, "unanswered"), (8, 0, None, "invalid call"),
@@ -98,10 +99,10 @@ def test_results_with_calls_of_their_own(spark):
         (8, "tool", "H", None, "h"),
     ]
     messages = spark.createDataFrame([(1, *r) for r in rows], f"conv_id long, turn long, role string, text string, calls array<{call}>, result_of string")
-    found = sorted(format_chats(messages, SCHEMAS).collect(), key=lambda r: (r.turn, r.place))
+    found = sorted(format_chats(messages, SCHEMAS).collect(), key=lambda r: (r.turn, r.position))
     assert [(r.turn, r.place, r.call_id, r.status) for r in found] == [
         (0, 0, None, "ok"), (1, 0, "a", "ok"), (1, 1, "d", "ok"), (2, 0, "b", "invalid call"), (2, 1, "e", "ok"),
-        (3, 0, "c", "unanswered"), (6, 0, "g", "unlinked"), (6, 1, "h", "ok"), (7, 0, None, "unanswered"),
+        (3, 0, "c", "unanswered"), (7, 0, None, "ok"), (7, 0, "g", "ok"), (7, 1, "h", "ok"),
     ]
     assert json.loads(found[1].message) == {
         "content": "A", "role": "tool", "tool_call_id": "a", "tool_calls": [{"arguments": {"query": "x"}, "id": "d", "name": "search"}],
@@ -110,6 +111,20 @@ def test_results_with_calls_of_their_own(spark):
         assert row.message == json.dumps(json.loads(row.message), sort_keys=True, separators=(",", ":"))
 
 
+def test_chains_of_calls_in_any_order(spark):
+    """Made-up chat turns: a chain of calls in random order; walking the links shows that every result follows its call."""
+    call = "struct<call_id:string, name:string, arguments:string>"
+    turns = np.random.default_rng(3).permutation(41).tolist()
+    rows = [(1, turns[i], "tool" if i else "assistant", f"m{i}", [(f"c{i}", "ping", "{}")] if i < 40 else None, f"c{i - 1}" if i else None) for i in range(41)]
+    rows += [(2, 0, "tool", "x", [("p", "ping", "{}")], "q"), (2, 1, "tool", "y", [("q", "ping", "{}")], "p"), (2, 2, "tool", "z", [("s", "ping", "{}")], "s")]
+    columns = f"conv_id long, turn long, role string, text string, calls array<{call}>, result_of string, open string, asked string"
+    messages = spark.createDataFrame([(*r, "extra", "extra") for r in rows], columns)
+    found = sorted(format_chats(messages, SCHEMAS).collect(), key=lambda r: (r.conv_id, r.turn, r.position))
+    assert [json.loads(r.message)["content"] for r in found if r.conv_id == 1] == [f"m{i}" for i in range(41)]
+    assert {r.status for r in found if r.conv_id == 1} == {"ok"}
+    assert [(r.turn, r.status) for r in found if r.conv_id == 2] == [(0, "circular"), (1, "circular"), (2, "circular")]
+
+
 def test_verdict_of_soft_failures_follows_the_host(spark):
     """Made-up hosts: the same text with many symbols stays where few documents fail and goes where many do."""
     word = lambda i: "".join(chr(97 + (i // 26**k) % 26) for k in range(3))
