@@ -23,6 +23,8 @@ SHARD = "width long, ids binary, vectors binary"
 FOUND = "query_id long, vec_id long, score long"
 LEAF = 64
 NO_ID = np.iinfo(np.int64).max
+# Scores fill a long but for its two lowest values; the higher one of these stands for "none".
+NO_SCORE, LOWEST, HIGHEST = -(2**63) + 1, -(2**63) + 2, 2**63 - 1
 
 
 def packed_rows(df: DataFrame, scale: float, most: int) -> DataFrame:
@@ -42,7 +44,8 @@ def packed_rows(df: DataFrame, scale: float, most: int) -> DataFrame:
                 if vec_id is None or values is None or values.null_count or not np.isfinite(x := values.to_numpy()).all():
                     continue
                 rows = open_rows.setdefault(len(x), [])
-                rows.append((vec_id, np.floor(scale * x.astype(np.float64))))
+                with np.errstate(over="ignore"):
+                    rows.append((vec_id, np.nan_to_num(np.floor(scale * x.astype(np.float64)))))
                 if len(rows) == most:
                     yield closed(len(x))
         for width in list(open_rows):
@@ -51,12 +54,23 @@ def packed_rows(df: DataFrame, scale: float, most: int) -> DataFrame:
     return map_batches(df.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")), pack, SHARD)
 
 
+def exact_products(queries: np.ndarray, vectors: np.ndarray, reach: float) -> np.ndarray:
+    """All inner products of whole numbers as longs; none is farther from zero than about ``reach``."""
+    if reach < 2.0**53:
+        return (queries @ vectors.T).astype(np.int64)
+    if reach < 2.0**62:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    whole = np.vectorize(int, otypes=[object])
+    return np.clip(whole(queries) @ whole(vectors).T, LOWEST, HIGHEST).astype(np.int64)
+
+
 class Tree:
     """A balanced KD-tree over the rows of one shard; node i has children 2 i + 1 and 2 i + 2."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
         self.low, self.high, self.rows = {}, {}, {}
+        self.largest = np.abs(vectors).max(initial=0)
         todo = [(0, np.arange(len(ids)))]
         while todo:
             node, rows = todo.pop()
@@ -75,9 +89,15 @@ class Tree:
         return up @ self.high[node] + down @ self.low[node]
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, found: np.ndarray) -> None:
-        """Improve each query's best ``scores`` and ``found`` ids, best first, in place."""
+        """Improve each query's best ``scores`` and ``found`` ids, best first, in place.
+
+        Where doubles can't hold every product exactly, no node is left out.
+        """
         up, down = np.maximum(queries, 0), np.minimum(queries, 0)
-        first = self.bound(0, up, down)
+        with np.errstate(over="ignore"):
+            reach = np.abs(queries).max(initial=0) * self.largest * max(1, queries.shape[1])
+        bound = self.bound if reach < 2.0**53 else lambda *_: np.full(len(queries), np.inf)
+        first = bound(0, up, down)
         heap = [(-first.max(initial=-np.inf), 0, first)]
         while heap:
             _, node, bounds = heapq.heappop(heap)
@@ -86,13 +106,13 @@ class Tree:
                 continue
             if node not in self.rows:
                 for child in (2 * node + 1, 2 * node + 2):
-                    reach = self.bound(child, up, down)
-                    heapq.heappush(heap, (-reach[active].max(), child, reach))
+                    best = bound(child, up, down)
+                    heapq.heappush(heap, (-best[active].max(), child, best))
                 continue
             rows = self.rows[node]
             ids = np.broadcast_to(self.ids[rows], (len(active), len(rows)))
-            new = queries[active] @ self.vectors[rows].T
-            new[ids == query_ids[active][:, None]] = -np.inf
+            new = exact_products(queries[active], self.vectors[rows], reach)
+            new[ids == query_ids[active][:, None]] = NO_SCORE
             better = (new >= scores[active, -1][:, None]).any(axis=1)
             active, new, ids = active[better], new[better], ids[better]
             both, names = np.hstack([scores[active], new]), np.hstack([found[active], ids])
@@ -104,7 +124,8 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, scale: float =
     """Each query's ``k`` highest inner products over all vectors with another id.
 
     Both inputs have ``vec_id`` and ``embedding``.  Components become
-    floor(scale * x); products are exact while they stay below 2**53.  Columns:
+    floor(scale * x), at most the largest double.  Products are exact; those
+    that a long can't hold count as the nearest long.  Columns:
     ``query_id``, ``rank`` from 1, ``vec_id``, ``score``; ties go to the smaller
     ``vec_id``.  Null vectors, those with a null or non-finite component and
     rows without an id take no part, and vectors meet only those of their own
@@ -127,9 +148,9 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, scale: float =
         trees: dict[bytes, Tree] = {}
 
         def results() -> pa.RecordBatch:
-            real = np.isfinite(best)
+            real = best != NO_SCORE
             rows = {"query_id": np.repeat(asked, real.sum(axis=1)), "vec_id": found[real]}
-            return pa.RecordBatch.from_pydict(rows | {"score": np.clip(best[real], -(2.0**63), 2.0**63 - 1024).astype(np.int64)})
+            return pa.RecordBatch.from_pydict(rows | {"score": best[real]})
 
         for batch in batches:
             for row in range(batch.num_rows):
@@ -138,7 +159,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, scale: float =
                     if block is not None:
                         yield results()
                     block, asked = at, np.frombuffer(query_ids, "<i8")
-                    best, found = np.full((len(asked), k), -np.inf), np.full((len(asked), k), NO_ID)
+                    best, found = np.full((len(asked), k), NO_SCORE), np.full((len(asked), k), NO_ID)
                 if ids not in trees:
                     if len(trees) == 16:
                         trees.clear()

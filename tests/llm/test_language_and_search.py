@@ -61,6 +61,17 @@ def test_search_with_ties_and_odd_vectors(spark, shard_rows):
     assert top_products(vectors, vectors.where("false"), k=7).count() == 0
 
 
+def test_search_with_large_components(spark):
+    """Products near 2**60 that differ by one keep their order; larger ones than a long are held at its end."""
+    random = np.random.default_rng(2)
+    rows = [(i, [2.0**20 + a / 1024, 2.0**19, b / 1024]) for i, (a, b) in enumerate(random.integers(0, 3, (200, 2)).tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = top_products(vectors.where("vec_id % 20 = 0"), vectors, k=9)
+    assert sorted(map(tuple, found.collect())) == brute_force({i for i, _ in rows if i % 20 == 0}, rows, 9)
+    huge = spark.createDataFrame([(1, [1e306, 1.0]), (2, [1e306, -1.0]), (3, [-1.0, 0.0])], "vec_id long, embedding array<double>")
+    assert [(r.vec_id, r.score > 2**62) for r in top_products(huge.where("vec_id = 1"), huge, k=5).orderBy("rank").collect()] == [(2, True), (3, False)]
+
+
 def test_search_of_stored_embeddings(spark, medium_tables):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{medium_tables}/embeddings.parquet").collect()]
     wanted = brute_force({i for i, _ in rows if i % 100 == 0}, rows, 10)
