@@ -10,7 +10,9 @@ from fluxline.plans.sql_parts import FEED_READINGS, LEVELS, scored as scored_sql
 from fluxline.operators.scoring import RuleSet, load_rules, rule_impact as impact_of_rules, score_events
 from fluxline.operators.summaries import level_rows, top_k
 from fluxline.operators.ordered import add_time_slice, number_rows
-from fluxline.sources.feed import ARRIVAL_ORDER, MESSAGE_ID, distinct_messages, parse_feed, read_feed
+from fluxline.session import checkpoint_root, fresh_folder
+from fluxline.sources.feed import ARRIVAL_ORDER, MESSAGE_ID, distinct_messages, feed_readings, parse_feed, read_feed
+from fluxline.streaming.filing import DAY, FiledHistory
 
 # Raw measures kept on every scored reading of the history.
 HISTORY_MEASURES = ["pressure_mpa", "temp_hot_c", "radiation_usvh", "flow_pct"]
@@ -230,3 +232,35 @@ def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risk rule, how many readings owe their level, or their alert, to it alone; helps to tune points."""
     rules = load_rules(spark, data_dir)
     return impact_of_rules(scored_feed(read_feed(spark, data_dir), rules, metadata=[], history=False), rules)
+
+
+def score_history_upkeep(spark: SparkSession, data_dir: str, root: str | None = None, runs: int = 4) -> DataFrame:
+    """File the score history by day of arrival, merge its small files, and report each day.
+
+    The history is appended in ``runs`` stretches of arrival time, as a scorer
+    that runs now and then would, with a merge half-way and one at the end.
+    ``files_before`` and ``files_after`` count what a reader of the day opens
+    before and after the last merge.
+    """
+    checkpoint_root(spark)
+    rules = load_rules(spark, data_dir)
+    scored = score_events(feed_readings(read_feed(spark, data_dir), rules.measures, ["reactor_id"]), rules).select(
+        "kafka_partition", "kafka_offset", "broker_ts", F.coalesce("reactor_id", F.lit("UNKNOWN")).alias("reactor_id"),
+        "score", "risk_level", "triggered_rules", "is_alert",
+    ).checkpoint()
+    history = FiledHistory(spark, root or fresh_folder(spark, "filed-history"), scored.schema)
+    at = F.unix_micros("broker_ts")
+    first, last = scored.agg(F.min(at), F.max(at)).first()
+    run = F.floor((at - (first or 0)) * runs / ((last or 0) - (first or 0) + 1)) + 1
+    for number in range(1, runs + 1):
+        history.append(scored.where(run == number).withColumn(DAY, F.to_date("broker_ts")), number)
+        if number == runs // 2:
+            history.merge()
+    files = lambda name: history.read().groupBy(DAY).agg(F.count_distinct("file").alias(name))
+    before = files("files_before").checkpoint()
+    history.merge()
+    report = history.read().groupBy(DAY).agg(
+        F.count("*").alias("readings"), F.count_if("is_alert").alias("alerts"), F.sum(F.col("score").cast("long")).alias("score_sum"),
+        F.count_distinct("file").alias("files_after"),
+    )
+    return report.join(before, DAY).select(DAY, "readings", "alerts", "score_sum", "files_before", "files_after")

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fluxline.config import TrendLimits
+from fluxline.operators import early_warning as ew
 from fluxline.operators import trend as tr
 from fluxline.operators.ordered import SLICE, add_time_slice, number_rows
 from fluxline.operators.throttle import throttle
 from fluxline.plans.sql_parts import FEED_READINGS
-from fluxline.session import checkpoint_root
+from fluxline.session import checkpoint_root, fresh_folder, path_exists
 from fluxline.sources.feed import ARRIVAL_ORDER, read_feed
 
 LIMITS = TrendLimits()
@@ -335,3 +336,25 @@ def forecast_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "channel", "reactor_id", "kind", "limit_value", "eta_s", "actual_s",
         F.col("actual_s").isNotNull().alias("came_true"),
     )
+
+
+def breach_early_warning(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The learned chance that a unit reaches a hard limit within 30 seconds of a reading.
+
+    The model learns from the earlier half of the readings by event time and is
+    kept under ``root``; called again with the same root, it judges all readings
+    without learning again.
+    """
+    checkpoint_root(spark)
+    rows = ew.warning_features(tr.trend_readings(read_feed(spark, data_dir)), LIMITS).checkpoint()
+    middle = ew.middle_value(rows, "ts_epoch")
+    rows = rows.withColumn("is_test", F.col("ts_epoch") > F.lit(middle))
+    stored = f"{root or fresh_folder(spark, 'early-warning')}/model"
+    past, usual = rows.where(~F.col("is_test")), 0.0
+    if path_exists(spark, stored):
+        model = ew.RandomForestClassificationModel.load(stored)
+    elif model := ew.learn_warning(past):
+        model.save(stored)
+    else:
+        usual = past.agg(F.avg(F.col("breach_ahead").cast("double"))).first()[0] or 0.0
+    return ew.with_chance(rows, model, usual).select(*ID, "ts_epoch", "breach_ahead", "is_test", "chance")

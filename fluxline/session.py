@@ -78,6 +78,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they wrote in the same run."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found.getFileSystem(spark._jsc.hadoopConfiguration()).delete(found, True)
+
+
 def ship_library() -> None:
     """Send this library's Python functions to workers by value.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from fluxline.session import path_exists
+from fluxline.session import path_exists, remove_folder
 
 
 def newest_parts(spark: SparkSession, path: str, schema: StructType, part: str, before: int | None = None) -> DataFrame:
@@ -27,6 +27,16 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the committed ``batch=<number>`` folders in ``folder``, ascending."""
+    if not path_exists(spark, folder):
+        return []
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    names = [s.getPath().getName() for s in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)]
+    numbers = sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+    return [n for n in numbers if is_complete(spark, f"{folder}/batch={n}")]
+
+
 class SmallVersions:
     """Whole versions of a small table, one folder a batch.
 
@@ -40,20 +50,12 @@ class SmallVersions:
 
     def newest(self, before: int | None = None) -> DataFrame | None:
         """The newest complete version, or the newest of a batch before ``before``; None if there is none."""
-        if not path_exists(self.spark, self.folder):
-            return None
-        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        names = [s.getPath().getName() for s in root.getFileSystem(self.spark._jsc.hadoopConfiguration()).listStatus(root)]
-        numbers = sorted((int(n.removeprefix("batch=")) for n in names if n.startswith("batch=")), reverse=True)
-        for number in numbers:
-            if (before is None or number < before) and is_complete(self.spark, f"{self.folder}/batch={number}"):
-                return self.spark.read.parquet(f"{self.folder}/batch={number}")
-        return None
+        numbers = [n for n in complete_versions(self.spark, self.folder) if before is None or n < before]
+        return self.spark.read.parquet(f"{self.folder}/batch={numbers[-1]}") if numbers else None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         path = f"{self.folder}/batch={batch_id}"
         rows.write.mode("overwrite").parquet(path)
         self.written = [p for p in self.written if p != path] + [path]
         while len(self.written) > self.keep:
-            old = self.spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
-            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+            remove_folder(self.spark, self.written.pop(0))
