@@ -1,8 +1,9 @@
 """Exact search for the largest inner products, with a KD-tree in every shard.
 
-Vectors are gathered into shards of bounded size.  Median splits along the
-widest side order each shard's rows into equal leaves, and every node has the
-tight box of its vectors.  A block of queries then walks each tree best first:
+Vectors are gathered into shards of bounded size, which are dealt over lanes.
+Median splits along the widest side order each shard's rows into equal leaves,
+and every node has the tight box of its vectors.  The queries are shuffled to
+every lane ahead of its shards, and blocks of them walk each tree best first:
 a box bounds every inner product inside it, and nodes that cannot reach a
 query's k-th score so far, carried on from shard to shard, are left out.
 """
@@ -17,11 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fluxline.llm.shared import map_batches, read_table
+from fluxline.llm.shared import LANES, map_batches, read_table
 
-SHARD = "width long, ids binary, vectors binary"
+SHARD = "width long, kind string, ids binary, vectors binary"
 FOUND = "query_id long, vec_id long, score long"
 LEAF = 64
+# About how many components of queries a lane holds at once.
+QUERY_COMPONENTS = 1 << 24
 NO_ID = np.iinfo(np.int64).max
 # Scores fill a long but for its two lowest values; the higher one of these stands for "none".
 NO_SCORE, LOWEST, HIGHEST = -(2**63) + 1, -(2**63) + 2, 2**63 - 1
@@ -35,7 +38,10 @@ def packed_rows(df: DataFrame, scale: float, most: int) -> DataFrame:
 
         def closed(width: int) -> pa.RecordBatch:
             ids, vectors = zip(*open_rows.pop(width))
-            data = {"width": [width], "ids": [np.array(ids, "<i8").tobytes()], "vectors": [np.stack(vectors).tobytes()]}
+            vectors = np.stack(vectors)
+            # The smallest type that holds these whole numbers.
+            kind = next((x for x in ("<i2", "<i4") if np.abs(vectors).max(initial=0) <= np.iinfo(x).max), "<f8")
+            data = {"width": [width], "kind": [kind], "ids": [np.array(ids, "<i8").tobytes()], "vectors": [vectors.astype(kind).tobytes()]}
             return pa.RecordBatch.from_pydict(data)
 
         for batch in batches:
@@ -130,46 +136,56 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int, scale: float =
     ``vec_id``.  Null vectors, those with a null or non-finite component and
     rows without an id take no part, and vectors meet only those of their own
     width.  Of query rows that share an id the smallest vector asks; among the
-    candidates each row counts.  Every block of queries meets every shard once.
+    candidates each row counts.  Every query meets every shard once.  Queries
+    too many for one worker's memory are parted into teams with lanes of their own.
     """
-    spark = vectors.sparkSession
-    lanes = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    own = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    blocks = packed_rows(own, scale, block_rows).select(
-        F.monotonically_increasing_id().alias("block"), "width",
-        F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
-        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-    )
-    shards = packed_rows(vectors, scale, shard_rows).withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    pairs = blocks.join(shards, ["lane", "width"]).select("block", "width", "query_ids", "queries", "ids", "vectors")
+    lanes = max(LANES, 2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    components = queries.agg(F.sum(F.size("embedding"))).first()[0] or 0
+    teams = 1 + max(0, components) // QUERY_COMPONENTS
+    dealt = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # Sorted, a repeated task packs the same blocks again.
+    own = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).sortWithinPartitions("vec_id")
+    asking = packed_rows(own, scale, block_rows).select("*", F.lit(0).alias("turn"), dealt(teams).alias("team"), each(lanes).alias("lane"))
+    shards = packed_rows(vectors, scale, shard_rows).select("*", F.lit(1).alias("turn"), dealt(lanes).alias("lane"), each(teams).alias("team"))
+    place = ["lane", "team"]
+    met = asking.unionByName(shards).repartition(*place).sortWithinPartitions(*place, "turn").select(*place, "turn", "width", "kind", "ids", "vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, asked, best, found = None, None, None, None
-        trees: dict[bytes, Tree] = {}
+        here, arrived, blocks = None, {}, {}
 
-        def results() -> pa.RecordBatch:
-            real = best != NO_SCORE
-            rows = {"query_id": np.repeat(asked, real.sum(axis=1)), "vec_id": found[real]}
-            return pa.RecordBatch.from_pydict(rows | {"score": best[real]})
+        def gathered(width: int) -> list[tuple[np.ndarray, ...]]:
+            """Blocks of the queries that arrived: ids, vectors, best scores and the ids found."""
+            ids, rows = (np.concatenate(x) for x in zip(*arrived.pop(width)))
+            cuts = (slice(i, i + block_rows) for i in range(0, len(ids), block_rows))
+            return [(ids[x], rows[x], np.full((len(ids[x]), k), NO_SCORE), np.full((len(ids[x]), k), NO_ID)) for x in cuts]
+
+        def results() -> Iterator[pa.RecordBatch]:
+            for asked, _, best, found in (block for same_width in blocks.values() for block in same_width):
+                real = best != NO_SCORE
+                rows = {"query_id": np.repeat(asked, real.sum(axis=1)), "vec_id": found[real]}
+                yield pa.RecordBatch.from_pydict(rows | {"score": best[real]})
 
         for batch in batches:
             for row in range(batch.num_rows):
-                at, width, query_ids, queries_, ids, rows = (x[row].as_py() for x in batch.columns)
-                if at != block:
-                    if block is not None:
-                        yield results()
-                    block, asked = at, np.frombuffer(query_ids, "<i8")
-                    best, found = np.full((len(asked), k), NO_SCORE), np.full((len(asked), k), NO_ID)
-                if ids not in trees:
-                    if len(trees) == 16:
-                        trees.clear()
-                    vec_ids = np.frombuffer(ids, "<i8")
-                    trees[ids] = Tree(vec_ids, np.frombuffer(rows, "<f8").reshape(len(vec_ids), width))
-                trees[ids].search(asked, np.frombuffer(queries_, "<f8").reshape(len(asked), width), best, found)
-        if block is not None:
-            yield results()
-
-    merged = map_batches(pairs.sortWithinPartitions("block"), search, FOUND)
+                lane, team, turn, width, kind, ids, rows = (x[row].as_py() for x in batch.columns)
+                if (lane, team) != here:
+                    yield from results()
+                    here, arrived, blocks = (lane, team), {}, {}
+                ids = np.frombuffer(ids, "<i8")
+                rows = np.frombuffer(rows, kind).reshape(len(ids), width)
+                if turn == 0:
+                    arrived.setdefault(width, []).append((ids, rows))
+                    continue
+                if width in arrived:
+                    blocks[width] = gathered(width)
+                if width in blocks:
+                    tree = Tree(ids, rows.astype(np.float64))
+                    for asked, vectors_, best, found in blocks[width]:
+                        tree.search(asked, vectors_.astype(np.float64), best, found)
+        yield from results()
+
+    merged = map_batches(met, search, FOUND)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

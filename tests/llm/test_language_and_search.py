@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from fluxline.llm import search
 from fluxline.llm.language import UNKNOWN, LanguageFilter, has_letter, identified_documents, identify_language, learn_filter
 from fluxline.llm.search import nearest_embeddings, top_products
 
@@ -61,6 +62,17 @@ def test_search_with_ties_and_odd_vectors(spark, shard_rows):
     assert top_products(vectors, vectors.where("false"), k=7).count() == 0
 
 
+def test_search_sends_no_queries_through_the_driver(spark, monkeypatch):
+    """Queries reach their lanes by a shuffle, and in several teams when they are many."""
+    random = np.random.default_rng(3)
+    rows = [(i, random.integers(-9, 10, 4).astype(float).tolist()) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    monkeypatch.setattr(search, "QUERY_COMPONENTS", 30)
+    found = top_products(vectors.where("vec_id % 20 = 0"), vectors, k=7, shard_rows=50, block_rows=2)
+    assert sorted(map(tuple, found.collect())) == brute_force(set(range(0, 400, 20)), rows, 7)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_search_with_large_components(spark):
     """Products near 2**60 that differ by one keep their order; larger ones than a long are held at its end."""
     random = np.random.default_rng(2)
