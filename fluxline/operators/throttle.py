@@ -9,7 +9,7 @@ channel, which no window function or time bucketing reproduces.
 The scan is split into time slices per channel, and the clock each slice
 inherits is found without ever scanning a channel in one task:
 
-1. Per slice (Arrow-batched pandas), summarise the slice's end clock as a
+1. Per slice (many in one pandas call), summarise the slice's end clock as a
    function of the incoming clock.  The first emission is always at a
    "record" candidate (later than every earlier one in the slice), and only
    records that the incoming clock can still reach matter: those whose
@@ -19,11 +19,11 @@ inherits is found without ever scanning a channel in one task:
    clock for each.
 2. Per channel, fold the small one-row-per-slice summaries in slice order
    to get every slice's true incoming clock.
-3. Per slice, scan once more with the true incoming clock and keep the
+3. Per slice (again many in one call), scan once more with the true incoming clock and keep the
    emitted candidates.
 
 The result is exact for any slicing.  Step 2 touches one row per slice,
-steps 1 and 3 one slice of one channel per group.
+steps 1 and 3 hold a bounded share of the slices at once.
 """
 
 from __future__ import annotations
@@ -32,12 +32,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from fluxline.operators.ordered import SLICE, add_time_slice
 from fluxline.session import checkpoint_root, ship_library
 
 
+# About how many candidates one call into Python gets.
+SHARE_ROWS = 20_000
+
+
 def _records(ts: np.ndarray) -> np.ndarray:
     """Positions of candidates later than all before them; no other candidate can be emitted in a slice."""
     top = np.maximum.accumulate(ts)
@@ -53,20 +57,30 @@ def _next_emission(times: np.ndarray, clock: np.ndarray, gap: float) -> np.ndarr
     return found + ((found <= last) & (times[np.minimum(found, last)] - clock < gap))
 
 
-def _summariser(keys: list[str], order: list[str], ts_col: str, interval_col: str):
+def _in_groups(pdf: pd.DataFrame, group: list[str], order: list[str]) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The rows group by group, in order inside each, and where every group starts and ends."""
+    numbered = pdf.assign(_group=pdf.groupby(group, sort=False, dropna=False).ngroup()).sort_values(["_group", *order])
+    starts = np.flatnonzero(np.diff(numbered["_group"].to_numpy(), prepend=-1))
+    return numbered.drop(columns="_group"), starts, np.append(starts[1:], len(numbered))
+
+
+def _summariser(group: list[str], order: list[str], ts_col: str, interval_col: str):
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        ts = pdf.sort_values(order, kind="mergesort")[ts_col].to_numpy(dtype=float)
-        gap, reach = float(pdf[interval_col].iloc[0]), pdf["_reach"].iloc[0]
-        times = ts[_records(ts)]
-        end = times.copy()
-        following = _next_emission(times, times, gap)
-        for i in reversed(np.flatnonzero(following < len(times))):
-            end[i] = end[following[i]]
-        # The first record, and those that an incoming clock can hold back all earlier ones of.
-        kept = 1 if pd.isna(reach) else 1 + np.searchsorted(times[:-1], float(reach) + gap, side="right")
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update({SLICE: pdf[SLICE].iloc[0], "_gap": gap, "_rec_ts": times[:kept].tolist(), "_rec_end": end[:kept].tolist()})
-        return pd.DataFrame([row])
+        pdf, starts, ends = _in_groups(pdf, group, order)
+        ts, gaps, reaches = (pdf[c].to_numpy(dtype=float) for c in (ts_col, interval_col, "_reach"))
+        rec_ts, rec_end = [], []
+        for first, last in zip(starts, ends):
+            times, gap, reach = ts[first:last], gaps[first], reaches[first]
+            times = times[_records(times)]
+            end = times.copy()
+            following = _next_emission(times, times, gap)
+            for i in reversed(np.flatnonzero(following < len(times))):
+                end[i] = end[following[i]]
+            # The first record, and those that an incoming clock can hold back all earlier ones of.
+            kept = 1 if np.isnan(reach) else 1 + np.searchsorted(times[:-1], reach + gap, side="right")
+            rec_ts.append(times[:kept].tolist())
+            rec_end.append(end[:kept].tolist())
+        return pdf[group].iloc[starts].assign(_gap=gaps[starts], _rec_ts=rec_ts, _rec_end=rec_end)
 
     return summarise
 
@@ -88,20 +102,21 @@ def _folder(keys: list[str]):
     return fold
 
 
-def _scanner(order: list[str], ts_col: str, interval_col: str):
+def _scanner(group: list[str], order: list[str], ts_col: str, interval_col: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        incoming, gap = pdf["_in"].iloc[0], float(pdf[interval_col].iloc[0])
-        ts, emit = pdf[ts_col].to_numpy(dtype=float), np.zeros(len(pdf), dtype=bool)
-        places = _records(ts)
-        times = ts[places]
-        following = _next_emission(times, times, gap)
-        at = 0 if pd.isna(incoming) else _next_emission(times, np.array([float(incoming)]), gap)[0]
-        while at < len(times):
-            emit[places[at]] = True
-            at = following[at]
-        pdf["_emit"] = emit
-        return pdf
+        pdf, starts, ends = _in_groups(pdf, group, order)
+        ts, gaps, clocks = (pdf[c].to_numpy(dtype=float) for c in (ts_col, interval_col, "_in"))
+        emit = np.zeros(len(pdf), dtype=bool)
+        for first, last in zip(starts, ends):
+            gap, incoming = gaps[first], clocks[first]
+            places = _records(ts[first:last])
+            times = ts[first:last][places]
+            following = _next_emission(times, times, gap)
+            at = 0 if np.isnan(incoming) else _next_emission(times, np.array([incoming]), gap)[0]
+            while at < len(times):
+                emit[first + places[at]] = True
+                at = following[at]
+        return pdf[emit]
 
     return run
 
@@ -129,6 +144,9 @@ def throttle(
     ship_library()
     group = [*keys, SLICE]
     base = candidates.checkpoint()
+    # Slices are dealt over shares of bounded size, as one call into Python for each would cost more than its scan.
+    shares = 1 + base.count() // SHARE_ROWS
+    share = F.pmod(F.xxhash64(*group), F.lit(shares)).alias("_share")
 
     # Latest candidate time of the channel before each slice bounds the incoming clock.
     per_slice = base.groupBy(*group).agg(F.max(ts_col).alias("_top"))
@@ -147,18 +165,15 @@ def throttle(
     )
     summaries = (
         base.join(reach, on=group, how="left")
-        .groupBy(*group)
-        .applyInPandas(_summariser(keys, order, ts_col, interval_col), summary_schema)
+        .groupBy(share)
+        .applyInPandas(_summariser(group, order, ts_col, interval_col), summary_schema)
     )
     incoming_schema = StructType(key_fields + [StructField(SLICE, base.schema[SLICE].dataType), StructField("_in", DoubleType())])
     incoming = summaries.groupBy(*keys).applyInPandas(_folder(keys), incoming_schema)
 
-    out_schema = StructType(
-        list(base.schema.fields) + [StructField("_in", DoubleType()), StructField("_emit", BooleanType())]
-    )
-    scanned = (
+    return (
         base.join(incoming, on=group, how="left")
-        .groupBy(*group)
-        .applyInPandas(_scanner(order, ts_col, interval_col), out_schema)
+        .groupBy(share)
+        .applyInPandas(_scanner(group, order, ts_col, interval_col), StructType([*base.schema.fields, StructField("_in", DoubleType())]))
+        .select(*base.columns)
     )
-    return scanned.filter("_emit").drop("_in", "_emit")

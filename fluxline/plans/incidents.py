@@ -43,7 +43,10 @@ def timed_readings(spark: SparkSession, data_dir: str, rules: RuleSet) -> DataFr
 
 
 def trouble_signals(readings: DataFrame, rules: RuleSet) -> DataFrame:
-    """What the scorer, the hard limits, the forecasts and the controller raised: unit, time, kind and score."""
+    """What the scorer, the hard limits, the forecasts and the controller raised: unit, time, kind and score.
+
+    The signals are kept on shared storage, as ordered scans read them more than once.
+    """
     limits = TrendLimits()
     trends = with_numbers(readings, tr.TREND_MEASURES)
     forecasts = throttled_forecasts(tr.eligible_with_direction(tr.with_trailing_slope(trends, limits), limits))
@@ -56,7 +59,7 @@ def trouble_signals(readings: DataFrame, rules: RuleSet) -> DataFrame:
     signals = score_events(readings, rules).where("is_alert").select("reactor_id", "ts_epoch", F.lit("risk").alias("kind"), "score", "triggered_rules")
     for kind, rows in found.items():
         signals = signals.unionByName(rows.select("reactor_id", "ts_epoch", F.lit(kind).alias("kind")), allowMissingColumns=True)
-    return signals
+    return signals.checkpoint()
 
 
 def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fluxline.operators.ordered import add_time_slice
-from fluxline.operators.throttle import throttle
+from fluxline.operators import throttle as throttling
+from fluxline.operators.ordered import SLICE, add_time_slice
+from fluxline.operators.throttle import _scanner, _summariser, throttle
 
 
 def brute_force(rows, interval):
@@ -42,3 +45,20 @@ def test_matches_sequential_scan_with_late_rows(spark, slice_seconds):
         key = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b"])
         rows.append((key, t - (rnd.uniform(5, 40) if late else 0.0), seq))
     assert _run(spark, rows, 5.0, slice_seconds) == brute_force(rows, 5.0)
+
+
+def test_one_call_scans_many_slices():
+    """Python is called for shares of the candidates, not for every slice of every channel."""
+    frame = pd.DataFrame({"k": ["b", "a", None, "a"], SLICE: [1, 1, 1, 1], "seq": [1, 3, 4, 2], "ts": [7.0, 9.0, 1.0, 5.0], "_iv": 5.0})
+    group = ["k", SLICE]
+    summary = _summariser(group, ["seq"], "ts", "_iv")(frame.assign(_reach=math.nan))
+    assert sorted(summary["_rec_ts"]) == [[1.0], [5.0], [7.0]]
+    emitted = _scanner(group, ["seq"], "ts", "_iv")(frame.assign(_in=[math.nan, 4.0, math.nan, 4.0]))
+    assert sorted(emitted["seq"]) == [1, 3, 4]
+
+
+@pytest.mark.parametrize("share_rows", [7, 10_000])
+def test_shares_change_nothing(spark, monkeypatch, share_rows):
+    monkeypatch.setattr(throttling, "SHARE_ROWS", share_rows)
+    rows = [(f"u{i % 7}", i * 0.9 - (30 if i % 11 == 0 else 0), i) for i in range(200)]
+    assert _run(spark, rows, 9.0, 20.0) == brute_force(rows, 9.0)
