@@ -24,7 +24,11 @@ def byte_letters() -> dict[int, str]:
 
 
 class WordIds(dict):
-    """Token ids by word, as little-endian unsigned 32-bit integers; a missing word is encoded when asked for."""
+    """Token ids by word, as little-endian unsigned 32-bit integers; a missing word is encoded when asked for.
+
+    A word stays among the ``earlier`` ones until it is asked for again, so words
+    that occur once do not push out the others.
+    """
 
     def __init__(self, path: str):
         super().__init__()
@@ -37,10 +41,13 @@ class WordIds(dict):
         # A plain word reaches the merges as it is, or in lower case without its space.
         forms = (str, lambda word: word.strip().lower())
         self.form = next((f for f in forms if all(self.merged(f(x)) == self.split(x) for x in (" Word", "Übung"))), None)
+        # Whether a line break and the word behind it are encoded apart.
+        self.breaks = all(self.split("\n" + x) == self.split("\n") + self.split(x) for x in ("Word", "übung"))
         self.earlier: dict[str, bytes] = {}
 
     def merged(self, word: str) -> list[int]:
-        return [x.id for x in self.merge(word.encode().decode("latin-1").translate(self.letters))]
+        letters = word.replace(" ", self.letters[0x20]) if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return [x.id for x in self.merge(letters)]
 
     def split(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -50,21 +57,28 @@ class WordIds(dict):
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self.earlier.get(chunk)
-        if ids is None:
-            word = chunk.rstrip(".,")
-            # In lower case, İ ends in a mark that would join the full stop.
-            if word != chunk and word[-1:].isalpha() and word[-1] < "ɐ" and word[-1] != "İ":
-                ids = self[word] + self[chunk[len(word):]]
-            else:
-                ids = self.encode(chunk)
-        self[chunk] = ids
+        ids = self.earlier.pop(chunk, None)
+        if ids is not None:
+            self[chunk] = ids
+            return ids
+        word = chunk.rstrip(".,")
+        # In lower case, İ ends in a mark that would join the full stop.
+        if word != chunk and word[-1:].isalpha() and word[-1] < "ɐ" and word[-1] != "İ":
+            ids = self[word] + self[chunk[len(word):]]
+        elif self.breaks and chunk[0] == "\n" and LATIN_WORD.fullmatch(chunk, 1) and chunk[1] != " ":
+            ids = self["\n"] + self.encode(chunk[1:])
+        else:
+            ids = self.encode(chunk)
+        self.earlier[chunk] = ids
         return ids
 
-    def forget(self) -> None:
-        """Keep the words as the earlier ones, in place of those kept so far."""
-        self.earlier = dict(self)
-        self.clear()
+    def forget(self, keep: int) -> None:
+        """Drop the new words if they are more than ``keep``; if the others are, they count as new."""
+        if len(self) > keep:
+            self.earlier = dict(self)
+            self.clear()
+        elif len(self.earlier) > keep:
+            self.earlier.clear()
 
 
 class TextEncoder:
@@ -83,8 +97,7 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self.known) > self.keep:
-            self.known.forget()
+        self.known.forget(self.keep)
         ids_of = self.known.__getitem__
         return [
             b"" if not x else self.known.encode(x) if SEPARATORS.search(x) else b"".join(map(ids_of, CHUNK.findall(x)))

@@ -41,6 +41,13 @@ def test_words_are_encoded_as_in_their_text(tokenizer):
         assert len(encoder.known.earlier) < 60
 
 
+def test_words_in_use_outlast_those_that_occur_once(tokenizer):
+    encoder = TextEncoder(tokenizer, keep=20)
+    texts = [f"one\nOne\nÜbung\n one {'x' * i}\ny{'z' * i} one" for i in range(1, 60)]
+    assert [encoder.encode([x])[0] + b"\7\0\0\0" for x in texts] == expected_ids(tokenizer, texts, 7)
+    assert " one" in encoder.known and " xxx" not in encoder.known
+
+
 def test_lengths_are_powers_of_two():
     assert binary_lengths(2600, 2048) == [2048, 512, 32, 8]
     for total in range(1, 300):
