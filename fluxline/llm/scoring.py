@@ -14,13 +14,15 @@ Inside a class, the word before counts by its class.
 
 from __future__ import annotations
 
+import itertools
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,36 +150,72 @@ def learn_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary([w for _, w in order], np.array([c for c, _ in order], np.int64), n or 0, v, ends or 0, tokens, types)
 
 
-def count_pairs(texts: DataFrame, known: Vocabulary) -> np.ndarray:
-    """How often each class follows each other over all texts; the end of a text also stands before it."""
+def neighbour_table(texts: DataFrame, known: Vocabulary) -> DataFrame:
+    """Rows (at, part, word, beside) and rows (pair, count), from one pass over all texts.
 
+    The first hold the classes before and after each place of the words that share
+    class ``at``; ``part`` divides a class into groups of bounded size.  The second
+    count how often each class follows each other; the end of a text also stands
+    before it.
+    """
     head, first, endings, end = known.head, known.first, known.endings, known.end
+    parts = np.ceil((known.ending_tokens + 1) / GROUP).astype(int)
     size_of = end + 1
+    kinds = {"at": pa.int32(), "part": pa.int32(), "word": pa.binary(), "beside": pa.binary(), "pair": pa.int64(), "count": pa.int64()}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = WordClasses(head, first, endings)
-        total, waiting, size = np.zeros(size_of**2, np.int64), [], 0
-        for (rows,) in slices(batches):
-            parts = [np.array([end], np.int64)]
-            for text in rows:
-                words = (text or b"").lower().split()
-                parts += [np.fromiter(map(classes.__getitem__, words), np.int64, len(words)), parts[0]]
-            line = np.concatenate(parts)
-            waiting.append(line[:-1] * size_of + line[1:])
-            size += len(line)
-            if size > 500_000:
-                total += np.bincount(np.concatenate(waiting), minlength=size_of**2)
-                waiting, size = [], 0
-        if waiting:
-            total += np.bincount(np.concatenate(waiting), minlength=size_of**2)
+    def rows(**columns: object) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_pydict({name: pa.array(columns[name], kind) if name in columns else pa.nulls(n, kind) for name, kind in kinds.items()})
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = {word: i for i, word in enumerate(head)} | {END_WORD: first}
+        total = np.zeros(size_of**2, np.int64)
+
+        def start() -> tuple[dict[bytes, int], list[np.ndarray], int]:
+            """Numbers of the words, which go on from ``first`` with each new one, and the texts in these numbers."""
+            return defaultdict(itertools.count(first + 1).__next__, own), [np.array([first], np.int32)], 0
+
+        def batch() -> pa.RecordBatch:
+            words = list(itertools.islice(numbers, len(own), None))
+            at = np.fromiter((zlib.crc32(w[-2:]) % endings for w in words), np.int32, len(words))
+            part = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % parts[at]
+            number = np.concatenate(lines)
+            line = np.concatenate([np.arange(first), [end], first + at]).astype(np.int16)[number]
+            total[:] += np.bincount(line[:-1].astype(np.int64) * size_of + line[1:], minlength=size_of**2)
+            places = np.flatnonzero(number > first)
+            of = number[places] - (first + 1)
+            places = places[np.argsort(of, kind="stable")]
+            beside = np.stack([line[places - 1], line[places + 1]], axis=1).tobytes()
+            offsets = np.concatenate([[0], 4 * np.cumsum(np.bincount(of, minlength=len(words)))]).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(beside)])
+            return rows(at=at, part=part, word=words, beside=packed)
+
+        numbers, lines, size = start()
+        for (some,) in slices(batches):
+            words = []
+            for text in some:
+                words += (text or b"").lower().split()
+                words.append(END_WORD)
+            lines.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            size += len(words)
+            if size > 2_000_000 or len(numbers) > 300_000:
+                yield batch()
+                numbers, lines, size = start()
+        if size:
+            yield batch()
         pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pairs, "count": total[pairs]})
+        yield rows(pair=pairs, count=total[pairs])
+
+    schema = "at int, part int, word binary, beside binary, pair long, count long"
+    return map_batches(texts.select(F.col("text").cast("binary")), collect, schema)
 
-    counted = map_batches(texts.select(F.col("text").cast("binary")), count, "pair long, count long")
-    found = counted.groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    total = np.zeros(size_of**2)
+
+def pair_counts(neighbours: DataFrame, known: Vocabulary) -> np.ndarray:
+    """The counts of class pairs in a stored table of neighbours: a row for each class before."""
+    found = neighbours.where("pair is not null").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    total = np.zeros((known.end + 1) ** 2)
     total[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return total.reshape(size_of, size_of)
+    return total.reshape(known.end + 1, -1)
 
 
 def train(pairs: np.ndarray, width: int = WIDTH, noise: float = NOISE, epochs: int = 40, rate: float = 0.02, seed: int = 1) -> ClassModel:
@@ -221,50 +259,6 @@ def train(pairs: np.ndarray, width: int = WIDTH, noise: float = NOISE, epochs: i
     return ClassModel(before @ turn, after, bias, share.astype(np.float32), scores)
 
 
-def neighbour_table(texts: DataFrame, known: Vocabulary) -> DataFrame:
-    """Rows (at, part, word, beside): the classes before and after each place of the words that share class ``at``.
-
-    ``part`` divides a class into groups of bounded size.
-    """
-    head, first, endings, end = known.head, known.first, known.endings, known.end
-    parts = np.ceil((known.ending_tokens + 1) / GROUP).astype(int).tolist()
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes = WordClasses(head, first, endings)
-        lines, words = [np.array([end], np.int16)], []
-
-        def batch() -> pa.RecordBatch:
-            line = np.concatenate(lines)
-            places = np.flatnonzero((line >= first) & (line < end))
-            ids: dict[bytes, int] = {}
-            of = np.fromiter((ids.setdefault(words[i - 1], len(ids)) for i in places.tolist()), np.int64, len(places))
-            places = places[np.argsort(of, kind="stable")]
-            beside = np.stack([line[places - 1], line[places + 1]], axis=1).tobytes()
-            offsets = np.concatenate([[0], 4 * np.cumsum(np.bincount(of, minlength=len(ids)))]).astype(np.int32)
-            at = [classes[w] - first for w in ids]
-            return pa.RecordBatch.from_pydict({
-                "at": pa.array(at, pa.int32()),
-                "part": pa.array([zlib.crc32(w) % parts[a] for w, a in zip(ids, at)], pa.int32()),
-                "word": pa.array(list(ids), pa.binary()),
-                "beside": pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(beside)]),
-            })
-
-        for (rows,) in slices(batches):
-            for text in rows:
-                own = [*(text or b"").lower().split(), END_WORD]
-                line = np.fromiter(map(classes.__getitem__, own), np.int16, len(own))
-                line[-1] = end
-                lines.append(line)
-                words += own
-            if len(words) > 500_000:
-                yield batch()
-                lines, words = lines[:1], []
-        if words:
-            yield batch()
-
-    return map_batches(texts.select(F.col("text").cast("binary")), collect, "at int, part int, word binary, beside binary")
-
-
 def own_vectors(sums: np.ndarray, sizes: np.ndarray, curve: np.ndarray) -> np.ndarray:
     """One Newton step per word from its class's vector, held back for rare words and bounded for all."""
     values, turn = np.linalg.eigh(curve.astype(np.float64))
@@ -274,6 +268,12 @@ def own_vectors(sums: np.ndarray, sizes: np.ndarray, curve: np.ndarray) -> np.nd
     return (step @ turn.T).astype(np.float16)
 
 
+def alike(sizes: np.ndarray, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One word of each kind, and every word's kind: words seen once, beside the same class, have the same vector."""
+    kinds = np.where(sizes == 1, beside, -1 - np.arange(len(sizes)))
+    return np.unique(kinds, return_index=True, return_inverse=True)[1:]
+
+
 def train_words(neighbours: DataFrame, known: Vocabulary, pairs: np.ndarray, model: ClassModel) -> DataFrame:
     """Rows (word, count, vectors, shift) for all words that share classes.
 
@@ -289,9 +289,9 @@ def train_words(neighbours: DataFrame, known: Vocabulary, pairs: np.ndarray, mod
         before, after, bias, share, into, out_of = shared.value
         at = table["at"][0].as_py()
         coded = table["word"].combine_chunks().dictionary_encode()
-        beside = table["beside"].to_pylist()
-        of = np.repeat(coded.indices.to_numpy(), [len(x) // 4 for x in beside])
-        places = np.frombuffer(b"".join(beside), np.int16).reshape(-1, 2)[np.argsort(of, kind="stable")]
+        beside = table["beside"].combine_chunks()
+        of = np.repeat(coded.indices.to_numpy(), pc.binary_length(beside).to_numpy() // 4)
+        places = np.frombuffer(b"".join(beside.to_pylist()), np.int16).reshape(-1, 2)[np.argsort(of, kind="stable")]
         sizes = np.bincount(of)
         starts = np.cumsum(sizes) - sizes
         part = (sizes + 1) / in_class[at]
@@ -308,25 +308,28 @@ def train_words(neighbours: DataFrame, known: Vocabulary, pairs: np.ndarray, mod
         weight = (out_of[at] / max(1, out_of[at].sum()) + noisy) * real * (1 - real)
         outer = own_vectors(sums, sizes, (after * weight[:, None]).T @ after)
 
-        mass, shift = np.zeros(len(before)), np.zeros(len(sizes), np.float32)
+        mass = np.zeros(len(before))
         chance = np.exp(plain - plain.max())
         chance /= chance.sum()
-        for i in range(0, len(sizes), 2048):
-            rows = slice(i, i + 2048)
-            mass += part[rows] @ np.exp(inner[rows].astype(np.float32) @ before.T)
-            shift[rows] = np.log(np.exp(outer[rows].astype(np.float32) @ after.T) @ chance)
+        some, kind = alike(sizes, places[starts, 0])
+        parts = np.bincount(kind, part)
+        for i in range(0, len(some), 2048):
+            mass += parts[i : i + 2048] @ np.exp(inner[some[i : i + 2048]].astype(np.float32) @ before.T)
+        some, kind = alike(sizes, places[starts, 1])
+        shifts = [np.log(np.exp(outer[some[i : i + 2048]].astype(np.float32) @ after.T) @ chance) for i in range(0, len(some), 2048)]
+        shift = np.concatenate(shifts).astype(np.float32)[kind]
         vectors = [x.tobytes() for x in np.hstack([inner, outer])]
         return pa.table({
             "word": pa.array([*coded.dictionary.to_pylist(), None], pa.binary()), "count": pa.array([*sizes.tolist(), at], pa.int64()),
             "vectors": pa.array([*vectors, mass.tobytes()], pa.binary()), "shift": pa.array([*shift.tolist(), 0.0], pa.float32()),
         })
 
-    return neighbours.groupBy("at", "part").applyInArrow(fit, "word binary, count long, vectors binary, shift float")
+    return neighbours.where("word is not null").select("at", "part", "word", "beside").groupBy("at", "part").applyInArrow(fit, "word binary, count long, vectors binary, shift float")
 
 
 def own_score(vectors: np.ndarray, shift: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """What words' own vectors add to log10 P, given the vectors of the classes on both sides."""
-    return (np.einsum("ij,ij->i", vectors, np.hstack([before, after]), dtype=np.float32) - shift) / np.log(10)
+    return (np.vecdot(vectors.astype(np.float32), np.hstack([before, after])) - shift) / np.log(10)
 
 
 def score_texts(docs: DataFrame, words: DataFrame, known: Vocabulary, model: ClassModel) -> DataFrame:
@@ -352,41 +355,42 @@ def score_texts(docs: DataFrame, words: DataFrame, known: Vocabulary, model: Cla
         mass[:, row["count"]] += np.frombuffer(row["vectors"])
     scores = model.scores.copy()
     scores[:, first:end] -= np.log10(mass) + np.log10(in_class)
-    base = np.log10((np.append(known.counts, known.ends) + 1) / every)
-    inside = np.log10(np.append(known.counts, 0) + 1.0)
-    inside[:n_head] = inside[-1] = 0
+    # After the words come the text's end and, last, any word that is not among them.
+    base = np.log10((np.append(known.counts, [known.ends, 0]) + 1) / every)
+    inside = np.log10(np.append(known.counts, [0, 0]) + 1.0)
+    inside[:n_head] = 0
     class_by_ending = lambda word: first + zlib.crc32(word[-2:]) % endings
     shared = docs.sparkSession.sparkContext.broadcast((known.words, base, inside, scores.astype(np.float32), vectors, shift, model.before, model.after))
     end_known = int(known.ends > 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, base, inside, scores, vectors, shift, before, after = shared.value
-        place = {w: i for i, w in enumerate(words)}
-        # The place after the last word is the text's end.
-        class_of = np.array([*range(n_head), *(class_by_ending(w) for w in words[n_head:]), end], np.int32)
+        place = {w: i for i, w in enumerate(words)} | {END_WORD: len(words)}
+        class_of = np.array([*range(n_head), *(class_by_ending(w) for w in words[n_head:]), end, end], np.int32)
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                rows, rest, left, right, ends = [], [], [], [], [0]
+            for at in range(0, batch.num_rows, 64):
+                part = batch.slice(at, 64)
+                tokens, starts = [], []
                 for text in part.column(1).to_pylist():
-                    tokens = (text or b"").lower().split()
-                    found = np.fromiter((place.get(w, -1) for w in tokens), np.int32, len(tokens))
-                    found = np.append(found, np.int32(len(words)))
-                    unknown = np.flatnonzero(found == -1)
-                    line = np.append(np.int32(end), class_of[found])
-                    line[unknown + 1] = [class_by_ending(tokens[i]) for i in unknown]
-                    own = np.flatnonzero((found >= n_head) & (found < len(words)))
-                    rest += [tokens[i] for i in unknown]
-                    left += line[unknown].tolist()
-                    right += line[unknown + 2].tolist()
-                    ends.append(len(rest))
-                    total = float(scores[line[:-1], line[1:]].sum(dtype=np.float64))
-                    total += float(own_score(vectors[found[own]], shift[found[own]], before[line[own]], after[line[own + 2]]).sum(dtype=np.float64))
-                    found = found[found != -1]
-                    rows.append((len(tokens) + 1, len(found) - 1 + end_known, float(base[found].sum()) - len(unknown) * np.log10(every), total + float(inside[found].sum())))
-                kinds = ((rest, pa.binary()), (left, pa.int32()), (right, pa.int32()))
+                    starts.append(len(tokens))
+                    tokens += (text or b"").lower().split()
+                    tokens.append(END_WORD)
+                found = np.fromiter(map(place.get, tokens, itertools.repeat(-1)), np.int32, len(tokens))
+                unknown = np.flatnonzero(found == -1)
+                rest = [tokens[i] for i in unknown.tolist()]
+                line = np.append(np.int32(end), class_of[found])
+                line[unknown + 1] = [class_by_ending(w) for w in rest]
+                own = np.flatnonzero((found >= n_head) & (found < len(words)))
+                value = scores[line[:-1], line[1:]] + inside[found]
+                for i in range(0, len(own), 16_384):
+                    some = own[i : i + 16_384]
+                    value[some] += own_score(vectors[found[some]], shift[found[some]], before[line[some]], after[line[some + 2]])
+                n_tokens = np.diff([*starts, len(tokens)])
+                ends = np.searchsorted(unknown, [*starts, len(tokens)])
+                sums = (np.add.reduceat(x, starts) for x in (base[found], value))
+                kinds = ((rest, pa.binary()), (line[unknown], pa.int32()), (line[unknown + 2], pa.int32()))
                 lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, t)) for x, t in kinds]
-                columns = [pa.array(x) for x in zip(*rows)]
+                columns = [pa.array(x) for x in (n_tokens, n_tokens - np.diff(ends) - 1 + end_known, *sums)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns, *lists], ["doc", "n_tokens", "n_known", "base_score", "score", "rest", "left", "right"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -414,9 +418,9 @@ def score_texts(docs: DataFrame, words: DataFrame, known: Vocabulary, model: Cla
 
 def learn_words(texts: DataFrame, known: Vocabulary, epochs: int = 40) -> tuple[ClassModel, DataFrame]:
     """The trained classes and the stored table of the other words' vectors."""
-    pairs = count_pairs(texts, known)
-    model = train(pairs, epochs=epochs)
     neighbours = stored(neighbour_table(texts, known), "neighbours")
+    pairs = pair_counts(neighbours, known)
+    model = train(pairs, epochs=epochs)
     return model, stored(train_words(neighbours, known, pairs, model), "word-vectors")
 
 

@@ -79,6 +79,38 @@ def test_order_of_rare_words(spark):
     assert following.sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_words_are_learned_in_one_pass(spark, odd_documents):
+    texts = odd_documents.select("text")
+    known = learn_vocabulary(stored(count_words(texts), "counts"))
+    read = spark.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    learn_words(texts.mapInArrow(pass_on, "text string"), known, epochs=1)
+    assert read.value == texts.count()
+
+
+def test_counts_of_neighbours(spark):
+    """Made-up texts of frequent words, each with a class of its own, and one rare word."""
+    texts = [" ".join(f"c{i:04}" for i in range(1000))] * 3 + ["c0001 rare c0002", "C0001 rare", None]
+    docs = spark.createDataFrame([(x,) for x in texts], "text string")
+    known = learn_vocabulary(stored(count_words(docs), "counts"))
+    classes = known.classes()
+    expected, beside = Counter(), Counter()
+    for text in texts:
+        line = [known.end, *(classes[w] for w in tokens(text)[:-1]), known.end]
+        expected.update(zip(line, line[1:]))
+        beside.update((line[i], line[i + 2]) for i, w in enumerate(tokens(text)) if w == b"rare")
+    table = stored(scoring.neighbour_table(docs, known), "neighbours")
+    pairs = scoring.pair_counts(table, known)
+    assert {(i, j): pairs[i, j] for i, j in zip(*np.nonzero(pairs))} == expected
+    found = b"".join(bytes(r.beside) for r in table.where("word = cast('rare' as binary)").collect())
+    assert Counter(map(tuple, np.frombuffer(found, np.int16).reshape(-1, 2).tolist())) == beside
+
+
 def test_pipeline_stages(spark, medium_tables):
     import corpus_pipeline
 
